@@ -25,7 +25,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
-        return v
+        return ("bool", str(v))
     if isinstance(v, decimal.Decimal):
         return ("int", str(int(v))) if v == v.to_integral_value() else ("float", float(v))
     if isinstance(v, int):
