@@ -21,8 +21,15 @@ def held_out_flag(address: str = "address"):
     return F.substring(F.col(address), -1, 1).isin("e", "f")
 
 
-def token_scores(contracts: DataFrame, reg: float = 0.01, max_iter: int = 100) -> DataFrame:
-    """(address, held_out, p_token, is_token_pred) for every distinct contract."""
+def token_scores(contracts: DataFrame, reg: float = 0.3, min_contracts: int = 2,
+                 max_iter: int = 100) -> DataFrame:
+    """(address, held_out, p_token, is_token_pred) for every distinct contract.
+
+    A selector becomes a feature only when at least ``min_contracts``
+    training contracts declare it: one-off selectors cannot generalise and
+    only let the model memorise noise.  ``reg`` is an L2 penalty, strong
+    because the flag being learned is noisy.
+    """
     c = (contracts.where(F.col("address").isNotNull()).dropDuplicates(["address"])
          .select("address", "is_erc20",
                  F.array_distinct(F.transform(F.coalesce("function_sighashes", F.array().cast("array<string>")),
@@ -30,7 +37,8 @@ def token_scores(contracts: DataFrame, reg: float = 0.01, max_iter: int = 100) -
          .withColumn("held_out", held_out_flag()))
     train = c.where(~F.col("held_out") & F.col("is_erc20").isNotNull()).withColumn(
         "label", F.col("is_erc20").cast("double"))
-    vectorizer = CountVectorizer(inputCol="selectors", outputCol="features", binary=True, minDF=1.0)
+    vectorizer = CountVectorizer(inputCol="selectors", outputCol="features", binary=True,
+                                 minDF=float(min_contracts))
     model = Pipeline(stages=[vectorizer, LogisticRegression(regParam=reg, maxIter=max_iter)]).fit(train)
     scored = model.transform(c)
     p = vector_to_array("probability")[1]
