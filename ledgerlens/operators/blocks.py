@@ -59,11 +59,8 @@ def header_overhead(blocks: DataFrame) -> DataFrame:
     """Total characters per header field plus a 'total' row, from one scan."""
     sums = blocks.agg(*[F.coalesce(F.sum(char_count(c)), F.lit(0)).cast("bigint").alias(c)
                         for c in HEADER_FIELDS])
-    pairs = ", ".join(f"'{c}', {c}" for c in HEADER_FIELDS)
-    long = sums.selectExpr(f"stack({len(HEADER_FIELDS)}, {pairs}) AS (column_name, n_chars)")
-    total = sums.select(F.lit("total").alias("column_name"),
-                        sum((F.col(c) for c in HEADER_FIELDS[1:]), F.col(HEADER_FIELDS[0])).alias("n_chars"))
-    return long.unionByName(total)
+    pairs = [f"'{c}', {c}" for c in HEADER_FIELDS] + ["'total', " + " + ".join(HEADER_FIELDS)]
+    return sums.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, n_chars)")
 
 
 def overhead_by_month(blocks: DataFrame) -> DataFrame:
