@@ -84,3 +84,36 @@ def column_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.column_quality_report({"ledger_txs": transactions(spark, root),
                                     "ledger_blocks": blocks(spark, root),
                                     "ledger_contracts": contracts(spark, root)})
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, kind in columns:
+        if kind == "s":
+            empty = f"count(*) FILTER (WHERE {name} = '')"
+        elif kind == "a":
+            empty = f"count(*) FILTER (WHERE len({name}) = 0)"
+        else:
+            empty = "0"
+        parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS n_rows, "
+                     f"count(*) - count({name}) AS n_null, CAST({empty} AS BIGINT) AS n_empty, "
+                     f"count(DISTINCT {name}) AS n_distinct FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Column kinds: s = string, a = array, o = other.
+_PROFILED = {
+    "ledger_txs": [("hash", "s"), ("nonce", "o"), ("block_hash", "s"), ("block_number", "o"),
+                   ("transaction_index", "o"), ("from_address", "s"), ("to_address", "s"), ("value", "o"),
+                   ("gas", "o"), ("gas_price", "o"), ("input", "s"), ("block_timestamp", "o"),
+                   ("max_fee_per_gas", "o"), ("max_priority_fee_per_gas", "o"), ("transaction_type", "o")],
+    "ledger_blocks": [("number", "o"), ("hash", "s"), ("parent_hash", "s"), ("nonce", "s"), ("sha3_uncles", "s"),
+                      ("logs_bloom", "s"), ("transactions_root", "s"), ("state_root", "s"),
+                      ("receipts_root", "s"), ("miner", "s"), ("difficulty", "o"), ("total_difficulty", "o"),
+                      ("size", "o"), ("extra_data", "s"), ("gas_limit", "o"), ("gas_used", "o"),
+                      ("block_timestamp", "o"), ("transaction_count", "o"), ("base_fee_per_gas", "o")],
+    "ledger_contracts": [("address", "s"), ("bytecode", "s"), ("function_sighashes", "a"), ("is_erc20", "o"),
+                         ("is_erc721", "o"), ("block_number", "o")],
+}
+
+COLUMN_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_profile_sql(t, cols) for t, cols in _PROFILED.items())
