@@ -4,10 +4,10 @@ Every operator aggregates transactions by address *before* touching the
 contract list.  A popular contract can receive a tenth of all rows; the
 partial aggregation folds those rows inside each task, so the shuffle
 and the join that follow see one row per address instead of one per
-transaction.  The join against the contract list is written as a semi
-join so a contract listed twice never doubles a total; adaptive
-execution broadcasts the list when its measured size is small and keeps
-a shuffle join otherwise.
+transaction.  The join against the contract list uses the distinct addresses, so a
+contract listed twice never doubles a total; adaptive execution
+broadcasts the list when its measured size is small and keeps a shuffle
+join otherwise.
 """
 
 from __future__ import annotations
@@ -28,6 +28,19 @@ def contract_addresses(contracts: DataFrame, name: str = "address") -> DataFrame
     return contracts.select(F.col("address").alias(name)).where(F.col(name).isNotNull()).distinct()
 
 
+def only_contracts(per_address: DataFrame, contracts: DataFrame, key: str = "to_address") -> DataFrame:
+    """Keep rows of an already aggregated frame whose ``key`` is a listed contract.
+
+    Written as an inner join with the *distinct* contract addresses rather
+    than a semi join: Catalyst pushes a semi join below an aggregation,
+    which with a large contract list would shuffle every transaction row
+    (hot contract included) before aggregating.  The inner join stays above
+    the aggregation, and adaptive execution broadcasts the list only when
+    its measured size allows.
+    """
+    return per_address.join(contract_addresses(contracts, key), key, "inner")
+
+
 def value_by_recipient(tx: DataFrame) -> DataFrame:
     """Exact value received per recipient; null and '' form one null group."""
     rows = tx.where(F.col("value").isNotNull())
@@ -56,7 +69,7 @@ def contract_value_totals(tx: DataFrame, contracts: DataFrame) -> DataFrame:
 def top_contracts_by_value(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """The k contracts that received the most value, ranked 1..k."""
     totals = _recipient_totals(tx)
-    cands = totals.join(contract_addresses(contracts, "to_address"), "to_address", "left_semi")
+    cands = only_contracts(totals, contracts)
     ranked = top_k(cands.select(F.col("to_address").alias("address"), "total_value"),
                    k, "total_value", "address")
     return ranked
@@ -69,7 +82,7 @@ def avg_gas_of_top_contracts(tx: DataFrame, contracts: DataFrame, k: int = 10) -
     the transaction table is scanned once and no address list is pasted in.
     """
     totals = _recipient_totals(tx)
-    cands = totals.join(contract_addresses(contracts, "to_address"), "to_address", "left_semi")
+    cands = only_contracts(totals, contracts)
     ranked = top_k(cands.select(F.col("to_address").alias("address"), "total_value", "_n_gas", "_sum_gas"),
                    k, "total_value", "address")
     return (ranked.where(F.col("_n_gas") > 0)
@@ -122,7 +135,7 @@ def top_contracts_by_tx_count(tx: DataFrame, contracts: DataFrame, k: int = 10)
              .groupBy("to_address", "from_address").agg(F.count(F.lit(1)).alias("_c")))
     per = pairs.groupBy("to_address").agg(F.sum("_c").cast("bigint").alias("n_tx"),
                                           F.count("from_address").alias("n_senders"))
-    cands = per.join(contract_addresses(contracts, "to_address"), "to_address", "left_semi")
+    cands = only_contracts(per, contracts)
     return top_k(cands.select(F.col("to_address").alias("address"), "n_tx", "n_senders"),
                  k, "n_tx", "address")
 
@@ -132,7 +145,7 @@ def _period_top_contracts(tx: DataFrame, contracts: DataFrame, period_col, perio
     rows = tx.where(F.col("value").isNotNull() & is_address("to_address") & valid_ts("block_timestamp"))
     totals = (rows.groupBy(period_col.alias(period_name), F.col("to_address"))
               .agg(F.sum("value").cast(WEI).alias("total_value")))
-    cands = totals.join(contract_addresses(contracts, "to_address"), "to_address", "left_semi")
+    cands = only_contracts(totals, contracts)
     best = top_k_per_group(cands.withColumnRenamed("to_address", "address"), k, period_name,
                            "total_value", "address")
     return best.select(period_name, "rank", "address", "total_value")
@@ -187,7 +200,7 @@ def token_activity_per_month(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     rows = with_month(tx.where(is_address("to_address")))
     per = rows.groupBy("month", "to_address", "from_address").agg(
         F.count(F.lit(1)).alias("_c"), F.sum("value").alias("_v"))
-    calls = per.join(tokens, "to_address", "left_semi")
+    calls = per.join(tokens, "to_address", "inner")
     return calls.groupBy("month").agg(
         F.sum("_c").cast("bigint").alias("n_tx"),
         F.countDistinct("to_address").alias("n_tokens"),
