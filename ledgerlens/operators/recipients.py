@@ -110,6 +110,15 @@ def top_recipients_by_gas(tx: DataFrame, k: int = 10) -> DataFrame:
     return top_k(totals, k, "total_gas", "to_address")
 
 
+def top_contracts_by_gas(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+    """The k listed contracts whose incoming transactions allowed the most gas in total."""
+    rows = tx.where(F.col("gas").isNotNull() & is_address("to_address"))
+    totals = rows.groupBy("to_address").agg(F.count(F.lit(1)).alias("n_tx"),
+                                            F.sum("gas").cast("bigint").alias("total_gas"))
+    cands = only_contracts(totals, contracts).select(F.col("to_address").alias("address"), "n_tx", "total_gas")
+    return top_k(cands, k, "total_gas", "address")
+
+
 def top_senders_by_value(tx: DataFrame, k: int = 20) -> DataFrame:
     rows = tx.where(F.col("value").isNotNull())
     totals = rows.groupBy("from_address").agg(F.count(F.lit(1)).alias("n_tx"),

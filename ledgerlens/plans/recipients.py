@@ -70,6 +70,23 @@ LIMIT 10
 """
 
 
+def top_contracts_by_gas(spark: SparkSession, root: str) -> DataFrame:
+    """The ten listed contracts whose incoming transactions allowed the most gas."""
+    return R.top_contracts_by_gas(transactions(spark, root), contracts(spark, root), 10)
+
+
+TOP_CONTRACTS_BY_GAS_SQL = """
+WITH per AS (
+  SELECT to_address AS address, count(*) AS n_tx, CAST(sum(gas) AS BIGINT) AS total_gas
+  FROM ledger_txs
+  WHERE gas IS NOT NULL AND to_address IN (SELECT address FROM ledger_contracts)
+  GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY total_gas DESC, address) AS INTEGER) AS rank, address, n_tx, total_gas
+FROM per ORDER BY total_gas DESC, address LIMIT 10
+"""
+
+
 def value_by_recipient(spark: SparkSession, root: str) -> DataFrame:
     """Exact value received per recipient, every recipient."""
     return R.value_by_recipient(transactions(spark, root))

@@ -72,3 +72,20 @@ def test_repartitioning_changes_nothing(spark):
     a = R.top_contracts_by_value(tx, C(spark, _root())).collect()
     b = R.top_contracts_by_value(tx.repartition(13), C(spark, _root()).repartition(5)).collect()
     assert a == b
+
+
+@pytest.mark.parametrize("fn", [recipients.value_by_recipient, recipients.top_contracts_by_value,
+                                recipients.top_contracts_by_tx_count, monthly.monthly_tx_counts],
+                         ids=lambda f: f.__name__)
+def test_aggregation_is_partial_before_the_shuffle(spark, fn):
+    """A hot key (one recipient or month holding a third of the rows) is folded inside each task."""
+    text = plan_text(fn(spark, _root()))
+    first_exchange = text.index("Exchange")
+    assert "HashAggregate" in text[first_exchange:]
+    assert "partial_" in text
+
+
+def test_aggregation_runs_before_the_contract_join(spark):
+    text = optimized_text(recipients.top_contracts_by_value(spark, _root()))
+    join_at = text.index("Join Inner")
+    assert "Aggregate [to_address" in text[join_at:]
