@@ -5,13 +5,17 @@ similarity is the Jaccard index of their shingle sets.  Comparing every
 pair is quadratic, so:
 
 1. identical bytecode is collapsed first (a clone family becomes one code);
-2. each distinct code gets a MinHash signature of ``bands * rows`` values,
-   computed with Spark's higher-order functions, JVM-side;
+2. each distinct code gets a one-permutation MinHash signature of
+   ``bands * rows`` values: shingles are hashed once and the smallest hash
+   of each hash bin is kept, by a partial aggregation;
 3. codes that agree on all values of some band become candidate pairs;
-   with 4 values per band and 20 bands a pair at 0.9 similarity is
-   missed with probability about 1e-9;
-4. every candidate's Jaccard index is then computed exactly from the two
-   shingle sets, and only pairs at or above ``min_similarity`` are kept;
+   with 4 values per band and 20 bands a pair at 0.9 similarity agrees on
+   a whole band with probability 0.9^4 per band, so it is missed with
+   probability about (1 - 0.9^4)^20, near 1e-9;
+4. every candidate's Jaccard index is then computed from the two full
+   sets of 64-bit shingle hashes (a hash collision inside one pair's sets
+   has probability near 1e-11, far inside the allowed error), and only
+   pairs at or above ``min_similarity`` are kept;
 5. pairs of codes expand to pairs of addresses, and addresses sharing
    identical code pair up with similarity 1.
 
@@ -27,15 +31,19 @@ from pyspark.sql import functions as F
 SHINGLE = 16
 
 
-def _shingles(code):
-    n = F.char_length(code) - SHINGLE + 1
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(code, i, SHINGLE)))
+def _shingle_hashes(wide, n_chars, seed: int):
+    """Distinct 64-bit hashes of all 16-character substrings of a code.
 
-
-def _signature(hashes, seeds: list[int]):
-    # One min-hash per seed over the 64-bit shingle hashes.
-    return F.array(*[F.array_min(F.transform(hashes, lambda h, s=s: F.xxhash64(h, F.lit(s))))
-                     for s in seeds])
+    Slicing a UTF-8 string at a character position scans it from the start,
+    which makes shingling quadratic in the code's length.  The code is
+    therefore re-encoded once, before this runs, as UTF-32 (``wide``: four
+    bytes per character), and each shingle is a fixed 64-byte slice of that
+    binary, found in constant time.
+    """
+    n = n_chars - SHINGLE + 1
+    return F.array_distinct(F.transform(
+        F.sequence(F.lit(1), n),
+        lambda i: F.xxhash64(F.substring(wide, (i - 1) * 4 + 1, 4 * SHINGLE), F.lit(seed))))
 
 
 def near_duplicate_pairs(contracts: DataFrame, min_similarity: float = 0.8, bands: int = 20,
@@ -43,13 +51,26 @@ def near_duplicate_pairs(contracts: DataFrame, min_similarity: float = 0.8, band
     """(address_a, address_b, similarity) for contract pairs whose code is nearly the same."""
     c = (contracts.where(F.col("address").isNotNull() & (F.char_length("bytecode") >= SHINGLE))
          .select("address", "bytecode").dropDuplicates(["address"]))
-    codes = (c.groupBy("bytecode").agg(F.min("address").alias("code_id"))
-             .withColumn("shingles", _shingles(F.col("bytecode"))))
-    seeds = [seed * 1000003 + i for i in range(bands * rows)]
-    sig = codes.select("code_id", _signature(F.transform("shingles", lambda s: F.xxhash64(s)), seeds).alias("sig"))
-    banded = sig.select("code_id", F.posexplode(
-        F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                    lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
+    # The UTF-32 form is produced by the aggregation, so the optimizer cannot
+    # inline it into the per-shingle lambda (where it would be re-encoded
+    # for every shingle).
+    codes = (c.groupBy("bytecode").agg(F.min("address").alias("code_id"),
+                                       F.first(F.encode("bytecode", "UTF-32")).alias("_wide"))
+             .withColumn("shingles", _shingle_hashes(F.col("_wide"), F.char_length("bytecode"), seed))
+             .drop("_wide"))
+    slots = bands * rows
+    # One-permutation MinHash: every shingle is hashed once and falls in one
+    # of ``slots`` bins by its hash; a code's signature is the smallest hash
+    # in each bin.  The per-(code, bin) minimum is a partial aggregation, so
+    # a code's shingles are never gathered, and each code ends with at most
+    # ``slots`` values.
+    hashed = codes.select("code_id", F.explode(
+        "shingles").alias("h"))
+    binned = hashed.groupBy("code_id", F.pmod(F.col("h"), F.lit(slots)).alias("bin")).agg(F.min("h").alias("m"))
+    sig = binned.groupBy("code_id").agg(F.map_from_entries(F.collect_list(F.struct("bin", "m"))).alias("sig"))
+    band_keys = [F.xxhash64(*[F.col("sig")[F.lit(b * rows + j).cast("long")] for j in range(rows)])
+                 for b in range(bands)]
+    banded = sig.select("code_id", F.posexplode(F.array(*band_keys)).alias("band", "bucket"))
     # Codes sharing a band bucket; each bucket's members pair up as candidates.
     a = banded.alias("a")
     b = banded.alias("b")

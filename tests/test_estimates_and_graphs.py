@@ -222,3 +222,29 @@ def test_token_classifier_held_out_accuracy(spark):
     agree = sum(r["is_token_pred"] == labels[r["address"]] for r in held)
     assert agree >= 0.9 * len(held)
     assert all(0.0 <= r["p_token"] <= 1.0 for r in rows)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_near_duplicate_code_on_table_against_all_pairs(spark, sf):
+    rows = contracts(spark, _root(sf)).collect()
+    codes = {}
+    for r in rows:
+        if r["address"] is not None and r["bytecode"] is not None and len(r["bytecode"]) >= 16:
+            codes[r["address"]] = r["bytecode"]
+    sets = {a: {c[i:i + 16] for i in range(len(c) - 15)} for a, c in codes.items()}
+    got = {(r["address_a"], r["address_b"]): r["similarity"]
+           for r in similarity.near_duplicate_pairs(contracts(spark, _root(sf))).collect()}
+    addrs = sorted(sets)
+    for i, a in enumerate(addrs):
+        for b in addrs[i + 1:]:
+            inter = len(sets[a] & sets[b])
+            if inter == 0:
+                assert (a, b) not in got
+                continue
+            s = inter / len(sets[a] | sets[b])
+            if s >= 0.9:
+                assert (a, b) in got, (a, b, s)
+            if s < 0.7:
+                assert (a, b) not in got
+            if (a, b) in got:
+                assert abs(got[(a, b)] - s) <= 0.05
