@@ -39,8 +39,9 @@ JSON_RESULTS = {
 
 PLAN_MODULES = [monthly, recipients, blocks, contracts, quality, addresses, deliveries, advanced]
 
+# Questions whose rows are appended to a table under the output root.
 LOADERS = {"load_transactions_csv": "transactions", "load_blocks_csv": "blocks",
-           "load_contracts_csv": "contracts"}
+           "load_contracts_csv": "contracts", "quarantine_bad_export_lines": "quarantine"}
 MERGES = {"upsert_transactions_from_deliveries": ("ledger_txs", "transactions"),
           "upsert_blocks_from_deliveries": ("ledger_blocks", "blocks"),
           "upsert_contracts_from_deliveries": ("ledger_contracts", "contracts")}
