@@ -2,12 +2,13 @@
 
 Nodes are non-empty sender and recipient addresses; each transaction
 with both links them.  All three algorithms iterate DataFrame joins and
-aggregations - each round is a distributed job.  A round's result is
-persisted (memory, spilling to disk) and materialised by the round's own
-convergence check, and every ``CHECKPOINT_EVERY`` rounds it is written
-with ``checkpoint()`` into the session's checkpoint folder.  A lost
-executor therefore recomputes at most a few rounds, never the whole
-history, and the plan never grows beyond a few rounds of lineage.
+aggregations - each round is a distributed job.  Whatever a round hands
+to the next is written with ``checkpoint()`` into the session's
+checkpoint folder (computed once: it is persisted first and the write
+reads the persisted blocks).  Caching alone would not do: a cached frame
+still carries its whole plan, which would grow with every round, and a
+lost executor would recompute the whole history.  With a checkpoint per
+round, plans stay one round deep and recovery redoes at most one round.
 """
 
 from __future__ import annotations
@@ -21,9 +22,6 @@ from ledgerlens.operators.ordering import top_k
 from ledgerlens.session import checkpoint_root
 
 
-CHECKPOINT_EVERY = 4
-
-
 def _cut(df: DataFrame) -> DataFrame:
     """Persist and write ``df`` to the reliable checkpoint folder, cutting its lineage."""
     checkpoint_root(df.sparkSession)
@@ -33,19 +31,6 @@ def _cut(df: DataFrame) -> DataFrame:
     return out
 
 
-def _keep(df: DataFrame, round_no: int) -> DataFrame:
-    """A round's result: checkpointed every few rounds, otherwise persisted
-    and left for the round's action to materialise."""
-    if round_no % CHECKPOINT_EVERY == 0:
-        return _cut(df)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _release(df: DataFrame) -> None:
-    if df.storageLevel != StorageLevel.NONE:
-        df.unpersist()
-
-
 def graph_nodes(tx: DataFrame) -> DataFrame:
     """Distinct addresses in either role."""
     roles = F.explode(F.array(F.col("from_address"), F.col("to_address"))).alias("address")
@@ -75,16 +60,15 @@ def connected_components(tx: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """
     adj = _cut(undirected_adjacency(tx))
     labels = _cut(graph_nodes(tx).select(F.col("address").alias("node"), F.col("address").alias("label")))
-    for rnd in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offered = adj.join(labels, adj["src"] == labels["node"]).select(adj["dst"].alias("node"), "label")
         step = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         jump = step.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
         hop = step.join(jump, step["label"] == jump["_via"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label"))
-        new = _keep(hop, rnd)
+        new = _cut(hop)
         previous = labels.select("node", F.col("label").alias("_old"))
-        changed = new.join(previous, "node").where(F.col("label") != F.col("_old")).count()
-        _release(labels)
+        changed = new.join(previous, "node").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new
         if changed == 0:
             break
@@ -116,17 +100,16 @@ def pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_round
                               (F.col("out_weight") == 0).alias("dangling")))
     dangling = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / n
-    for rnd in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         flow = (links.join(ranks.select(F.col("address").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("address")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
         new = (ranks.join(flow, "address", "left")
                .select("address", "dangling", F.col("rank").alias("_old"),
                        (F.lit(base) + F.lit(damping) * (F.lit(dangling / n) + F.coalesce("_in", F.lit(0.0))))
                        .alias("rank")))
-        new = _keep(new, rnd)
+        new = _cut(new)
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"),
                         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("m")).first()
-        _release(ranks)
         ranks = new.drop("_old")
         dangling = stats["m"]
         if stats["d"] < tol:
@@ -154,19 +137,15 @@ def hops_from(tx: DataFrame, source: str | None = None, max_rounds: int = 100000
             return spark.createDataFrame([], "address string, hops int")
         source = row["to_address"]
     adj = _cut(undirected_adjacency(tx))
-    reached = _cut(spark.createDataFrame([(source, 0)], "address string, hops int"))
-    frontier = reached
+    # One state row per address: its hop count, null until reached.
+    state = _cut(graph_nodes(tx).select("address", F.when(F.col("address") == source, F.lit(0))
+                                        .cast("int").alias("hops")))
     for k in range(1, max_rounds + 1):
-        nxt = (frontier.select(F.col("address").alias("src")).join(adj, "src")
-               .select(F.col("dst").alias("address")).distinct().join(reached, "address", "left_anti")
-               .withColumn("hops", F.lit(k).cast("int")))
-        nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        if nxt.count() == 0:
+        frontier = state.where(F.col("hops") == k - 1).select(F.col("address").alias("src"))
+        touched = (frontier.join(adj, "src").select(F.col("dst").alias("address")).distinct()
+                   .withColumn("_new", F.lit(True)))
+        state = _cut(state.join(touched, "address", "left").select(
+            "address", F.coalesce(F.col("hops"), F.when(F.col("_new"), F.lit(k))).cast("int").alias("hops")))
+        if state.where(F.col("hops") == k).limit(1).count() == 0:
             break
-        grown = _keep(reached.unionByName(nxt), k)
-        grown.count()
-        _release(reached)
-        if frontier is not reached:
-            _release(frontier)
-        reached, frontier = grown, nxt
-    return reached
+    return state.where(F.col("hops").isNotNull())

@@ -9,14 +9,18 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on.  UTC keeps calendar buckets independent of
 # the machine a task lands on; adaptive execution coalesces small shuffle
-# partitions, splits skewed join partitions (one recipient can hold a
-# tenth of all transactions) and turns a shuffle join into a broadcast
-# join only when the measured size of one side is below the threshold.
+# partitions and splits skewed join partitions (one recipient can hold a
+# tenth of all transactions).  Broadcasting is decided only at run time,
+# from the measured size of a finished shuffle: the plan-time threshold,
+# which trusts file-size estimates, is switched off.  Sides whose size is
+# bounded by construction (a top-ten list, one row per month) are
+# broadcast explicitly by the operators.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
 }
 
