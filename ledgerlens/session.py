@@ -55,15 +55,17 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and lineage-cutting tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one, so files
-    land on storage every executor can reach and that survives executor
-    loss.  Only when nothing is configured (a local run) does it fall back
-    to a fresh local folder, and records it in the session.
+    Uses ``spark.checkpoint.dir`` from the session (or the context's
+    checkpoint folder), so files land on storage every executor can reach
+    and that survives executor loss.  Only a local-mode session without
+    one gets a fresh local folder, recorded in the session; on a cluster a
+    missing setting is an error, because a machine-local folder would not
+    survive the loss of that machine.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage (HDFS, S3, ...)")
         configured = os.path.join("/tmp", f"ledgerlens-checkpoints-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", configured)
     if not spark.sparkContext.getCheckpointDir():
