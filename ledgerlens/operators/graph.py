@@ -84,7 +84,6 @@ def pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_round
     nodes, so the vector always sums to 1.  Iterates until the L1 change
     falls below ``tol``.
     """
-    spark = tx.sparkSession
     edges = weighted_edges(tx)
     out_w = edges.groupBy(F.col("src").alias("address")).agg(F.sum("w").cast("bigint").alias("out_weight"))
     in_w = edges.groupBy(F.col("dst").alias("address")).agg(F.sum("w").cast("bigint").alias("in_weight"))
