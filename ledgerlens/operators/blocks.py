@@ -78,6 +78,16 @@ def miner_monthly_share(blocks: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("n_blocks") / F.sum("n_blocks").over(w))
 
 
+def miner_size_share_per_month(blocks: DataFrame) -> DataFrame:
+    """Per month and miner: total block size and its share of the month's size."""
+    rows = with_block_month(blocks.where(F.col("size").isNotNull()))
+    per = rows.groupBy("month", "miner").agg(F.count(F.lit(1)).alias("n_blocks"),
+                                             F.sum("size").cast("bigint").alias("total_size"))
+    w = Window.partitionBy("month")
+    month_total = F.sum("total_size").over(w)
+    return per.withColumn("size_share", F.when(month_total > 0, F.col("total_size") / month_total))
+
+
 def miner_concentration(blocks: DataFrame) -> DataFrame:
     """Per month: top miner share, Herfindahl index, and miners needed for a majority.
 

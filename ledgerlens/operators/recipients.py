@@ -215,3 +215,13 @@ def token_activity_per_month(tx: DataFrame, contracts: DataFrame) -> DataFrame:
         F.countDistinct("to_address").alias("n_tokens"),
         F.countDistinct("from_address").alias("n_callers"),
         F.coalesce(F.sum("_v"), F.lit(0)).cast(WEI).alias("total_value"))
+
+
+def active_contracts_per_month(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per month: listed contracts that received at least one transaction, and those calls."""
+    per = (with_month(tx.where(is_address("to_address")))
+           .groupBy("month", "to_address").agg(F.count(F.lit(1)).alias("_c")))
+    called = only_contracts(per, contracts)
+    return called.groupBy("month").agg(F.count(F.lit(1)).alias("n_contracts"),
+                                       F.sum("_c").cast("bigint").alias("n_calls"),
+                                       F.max("_c").cast("bigint").alias("max_calls_one_contract"))

@@ -107,6 +107,26 @@ FROM per
 """
 
 
+def miner_size_share_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Total block size per miner per month and the miner's share of the month's bytes."""
+    return B.miner_size_share_per_month(blocks(spark, root))
+
+
+MINER_SIZE_SHARE_PER_MONTH_SQL = """
+WITH per AS (
+  SELECT strftime(make_timestamp(block_timestamp * 1000000), '%m-%Y') AS month, miner,
+         count(*) AS n_blocks, CAST(sum(size) AS BIGINT) AS total_size
+  FROM ledger_blocks
+  WHERE block_timestamp BETWEEN -62135596800 AND 253402300799 AND size IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT month, miner, n_blocks, total_size,
+       CASE WHEN sum(total_size) OVER (PARTITION BY month) > 0
+            THEN CAST(total_size AS DOUBLE) / sum(total_size) OVER (PARTITION BY month) END AS size_share
+FROM per
+"""
+
+
 def top_miners_by_block_count(spark: SparkSession, root: str) -> DataFrame:
     """The ten miners with the most block rows."""
     return B.top_miners_by_count(blocks(spark, root), 10)

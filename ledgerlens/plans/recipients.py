@@ -285,3 +285,22 @@ WHERE block_timestamp BETWEEN -62135596800 AND 253402300799
   AND to_address IN (SELECT address FROM ledger_contracts WHERE is_erc20)
 GROUP BY 1
 """
+
+
+def active_contracts_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Listed contracts called each month, the calls they received, and the busiest one's calls."""
+    return R.active_contracts_per_month(transactions(spark, root), contracts(spark, root))
+
+
+ACTIVE_CONTRACTS_PER_MONTH_SQL = """
+WITH per AS (
+  SELECT strftime(make_timestamp(block_timestamp * 1000000), '%m-%Y') AS month, to_address, count(*) AS c
+  FROM ledger_txs
+  WHERE block_timestamp BETWEEN -62135596800 AND 253402300799
+    AND to_address IN (SELECT address FROM ledger_contracts)
+  GROUP BY 1, 2
+)
+SELECT month, count(*) AS n_contracts, CAST(sum(c) AS BIGINT) AS n_calls,
+       CAST(max(c) AS BIGINT) AS max_calls_one_contract
+FROM per GROUP BY month
+"""
