@@ -110,6 +110,16 @@ def monthly_series_in_date_order(tx: DataFrame) -> DataFrame:
     return long.withColumn("seq", F.row_number().over(w))
 
 
+def series_in_date_order(series: DataFrame, month: str = "month") -> DataFrame:
+    """Any monthly series keyed by an 'MM-YYYY' label, with ``month_start`` and in calendar order.
+
+    Text order would put 01-2016 before 12-2015; the parsed first day of
+    the month sorts correctly.
+    """
+    return (series.withColumn("month_start", label_to_month_start(F.col(month)))
+            .orderBy("month_start"))
+
+
 def daily_counts(tx: DataFrame) -> DataFrame:
     """Transactions and exact value per UTC day."""
     rows = tx.where(valid_ts("block_timestamp")).withColumn("day", utc_day("block_timestamp"))

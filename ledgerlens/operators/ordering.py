@@ -30,6 +30,14 @@ def top_k(df: DataFrame, k: int, measure: str, keys, rank_name: str = "rank") ->
     return ranked.select(rank_name, *df.columns)
 
 
+def limit_rows(df: DataFrame, n: int, order_by) -> DataFrame:
+    """The first ``n`` rows in a stated order (a capped preview); an order is required."""
+    order_by = [order_by] if isinstance(order_by, (str, Column)) else list(order_by)
+    if not order_by:
+        raise ValueError("limit_rows needs an order")
+    return df.orderBy(*order_by).limit(n)
+
+
 def top_k_per_group(df: DataFrame, k: int, group, measure: str, keys,
                     rank_name: str = "rank") -> DataFrame:
     """The k best rows of every group, numbered 1..k within the group."""

@@ -155,3 +155,18 @@ def scan_csv(spark: SparkSession, path: str, kind: str, header: bool = True) ->
     lines = raw.select(F.lit(f"{kind}/").alias("file_name"), F.lit(2).cast("bigint").alias("line_no"),
                        F.coalesce(F.col("line"), F.lit("")).alias("line"))
     return parse_lines(lines, kind, keep=())
+
+
+def scan_transactions(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Typed transactions from raw 15-field CSV files."""
+    return scan_csv(spark, path, "transactions", header)
+
+
+def scan_blocks(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Typed blocks from raw 19-field CSV files."""
+    return scan_csv(spark, path, "blocks", header)
+
+
+def scan_contracts(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Typed contracts from raw 6-field CSV files."""
+    return scan_csv(spark, path, "contracts", header)

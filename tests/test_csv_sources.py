@@ -137,3 +137,25 @@ def test_out_of_range_timestamp_has_no_month(spark):
     rows = spark.createDataFrame([(99999999999999999,), (1525065156000,), (None,), (0,)], "ts bigint").select(
         month_label("ts").alias("m")).collect()
     assert [r["m"] for r in rows] == [None, None, None, "01-1970"]
+
+
+def test_guards_and_projection_as_steps(spark, frames):
+    from ledgerlens.operators.validation import filter_field_count, filter_numeric_fields, project_typed_fields
+    _, _, _, d = frames
+    lines = spark.read.text(str(d / "transactions.csv")).withColumnRenamed("value", "line")
+    kept = filter_field_count(lines, 15)
+    assert kept.count() == 8  # the header has 15 fields too
+    typed = project_typed_fields(kept, "transactions")
+    assert filter_numeric_fields(typed, ["value", "block_timestamp"]).count() == 6
+
+
+def test_series_in_date_order_and_capped_preview(spark, frames):
+    from ledgerlens.operators.monthly import series_in_date_order
+    from ledgerlens.operators.ordering import limit_rows
+    tx = frames[0]
+    ordered = series_in_date_order(M.count_per_month(tx)).collect()
+    assert [r["month"] for r in ordered] == ["08-2015", "09-2015", "01-2016"]
+    preview = limit_rows(tx, 2, ["block_timestamp"]).collect()
+    assert [r["hash"] for r in preview] == ["t1", "t2"]
+    with pytest.raises(ValueError):
+        limit_rows(tx, 2, [])
