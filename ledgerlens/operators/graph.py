@@ -106,10 +106,16 @@ def pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_round
                .select("address", "dangling", F.col("rank").alias("_old"),
                        (F.lit(base) + F.lit(damping) * (F.lit(dangling / n) + F.coalesce("_in", F.lit(0.0))))
                        .alias("rank")))
-        new = _cut(new)
-        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"),
-                        F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("m")).first()
-        ranks = new.drop("_old")
+        # The convergence figures are read from the persisted round, which
+        # that same job materialises; the checkpoint then writes the cached
+        # blocks instead of recomputing the round.
+        kept = new.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = kept.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"),
+                         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("m")).first()
+        checkpoint_root(kept.sparkSession)
+        new = kept.drop("_old").checkpoint(eager=True)
+        kept.unpersist()
+        ranks = new
         dangling = stats["m"]
         if stats["d"] < tol:
             break
