@@ -46,3 +46,25 @@ def test_merge_in_place_is_repeatable(spark, tmp_path):
     jobs.run(spark, "upsert_contracts_from_deliveries", root, str(tmp_path / "out"))
     second = sorted(map(repr, spark.read.parquet(f"{root}/ledger_contracts.parquet").collect()))
     assert first == second
+
+
+def test_command_line_job(spark, tmp_path):
+    assert jobs.main(["monthly_tx_counts", "--input", _root("odd"), "--output", str(tmp_path)]) == 0
+    written = glob.glob(str(tmp_path / "monthly_tx_counts" / "*" / "monthly_tx_counts" / "part-*"))
+    lines = [json.loads(x) for p in written for x in open(p)]
+    expected = {r["month"]: r["tx_count"] for r in
+                jobs.find_question("monthly_tx_counts")(spark, _root("odd")).collect()}
+    assert dict(lines) == expected
+
+
+def test_command_line_stream(spark, tmp_path):
+    from ledgerlens.streaming import run
+    from ledgerlens.streaming.deliveries import load_summary
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(f"{_root('odd')}/export_lines.parquet").write.parquet(landing)
+    args = ["load_deliveries", "--source", landing, "--out", str(tmp_path / "out"),
+            "--checkpoint", str(tmp_path / "ck")]
+    assert run.main(args) == 0
+    assert run.main(args) == 0  # a second run with nothing new changes nothing
+    kinds = {r["kind"]: r["loaded_rows"] for r in load_summary(spark, str(tmp_path / "out")).collect()}
+    assert set(kinds) == {"transactions", "blocks", "contracts"} and kinds["transactions"] > 0
