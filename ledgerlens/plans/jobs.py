@@ -1,9 +1,11 @@
 """Run any question as a standalone Spark job.
 
-    spark-submit -m ledgerlens.plans.jobs top_contracts_by_value \\
+    spark-submit --py-files ledgerlens.zip ledgerlens/plans/jobs.py top_contracts_by_value \\
         --input s3a://bucket/ledger --output s3a://bucket/results
 
-(or ``python -m ledgerlens.plans.jobs ...`` for a local run).  Tables are
+(or ``python -m ledgerlens.plans.jobs ...`` for a local run).  Iterative
+questions and in-place merges need ``spark.checkpoint.dir`` on shared
+storage when run on a cluster.  Tables are
 read from ``<input>/<table>.parquet`` with declared schemas.  Keyed
 results are saved as JSON ``[key, value]`` lines under
 ``<output>/<job>/<UTC run time>/<name>``; other results as Parquet under

@@ -68,3 +68,25 @@ def test_command_line_stream(spark, tmp_path):
     assert run.main(args) == 0  # a second run with nothing new changes nothing
     kinds = {r["kind"]: r["loaded_rows"] for r in load_summary(spark, str(tmp_path / "out")).collect()}
     assert set(kinds) == {"transactions", "blocks", "contracts"} and kinds["transactions"] > 0
+
+
+def test_package_imports_from_a_zip(tmp_path):
+    """What spark-submit --py-files ships: every module must import from the zip alone."""
+    import pathlib
+    import subprocess
+    import sys
+    import zipfile
+    import ledgerlens
+    root = pathlib.Path(ledgerlens.__file__).parent.parent
+    archive = tmp_path / "ledgerlens.zip"
+    modules = []
+    with zipfile.ZipFile(archive, "w") as z:
+        for p in (root / "ledgerlens").rglob("*.py"):
+            rel = p.relative_to(root)
+            z.write(p, rel)
+            modules.append(".".join(rel.with_suffix("").parts).removesuffix(".__init__"))
+    code = "import importlib\n" + "".join(f"importlib.import_module({m!r})\n" for m in sorted(modules))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    env["PYTHONPATH"] = str(archive)
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr[-2000:]
