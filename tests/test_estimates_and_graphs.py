@@ -248,3 +248,78 @@ def test_near_duplicate_code_on_table_against_all_pairs(spark, sf):
                 assert (a, b) not in got
             if (a, b) in got:
                 assert abs(got[(a, b)] - s) <= 0.05
+
+
+@pytest.fixture(scope="module")
+def odd_edges(spark):
+    rows = transactions(spark, _root("odd")).select("from_address", "to_address").collect()
+    return [(r["from_address"], r["to_address"]) for r in rows]
+
+
+def test_components_on_odd_table(spark, odd_edges):
+    nodes = {a for e in odd_edges for a in e if a}
+    parent = {a: a for a in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for s, t in odd_edges:
+        if s and t:
+            a, b = find(s), find(t)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = collections.defaultdict(list)
+    for a in nodes:
+        members[find(a)].append(a)
+    expected = {a: (min(g), len(g)) for g in members.values() for a in g}
+    got = {r["address"]: (r["component"], r["component_size"])
+           for r in graph.connected_components(transactions(spark, _root("odd"))).collect()}
+    assert got == expected
+
+
+def test_hops_on_odd_table(spark, odd_edges):
+    adj = collections.defaultdict(set)
+    for s, t in odd_edges:
+        if s and t and s != t:
+            adj[s].add(t)
+            adj[t].add(s)
+    counts = collections.Counter(t for _, t in odd_edges if t)
+    source = sorted(counts, key=lambda a: (-counts[a], a))[0]
+    dist, frontier = {source: 0}, [source]
+    while frontier:
+        nxt = []
+        for x in frontier:
+            for y in adj[x]:
+                if y not in dist:
+                    dist[y] = dist[x] + 1
+                    nxt.append(y)
+        frontier = nxt
+    got = {r["address"]: r["hops"] for r in graph.hops_from(transactions(spark, _root("odd"))).collect()}
+    assert got == dist
+
+
+def test_pagerank_on_odd_table(spark, odd_edges):
+    nodes = sorted({a for e in odd_edges for a in e if a})
+    idx = {a: i for i, a in enumerate(nodes)}
+    n = len(nodes)
+    src, dst = [], []
+    for s, t in odd_edges:
+        if s and t:
+            src.append(idx[s])
+            dst.append(idx[t])
+    src, dst = np.array(src), np.array(dst)
+    out = np.bincount(src, minlength=n).astype(float)
+    r = np.full(n, 1.0 / n)
+    for _ in range(1000):
+        flow = np.bincount(dst, weights=r[src] / out[src], minlength=n)
+        new = 0.15 / n + 0.85 * (r[out == 0].sum() / n + flow)
+        if np.abs(new - r).sum() < 1e-14:
+            r = new
+            break
+        r = new
+    got = {x["address"]: x["pagerank"] for x in graph.pagerank(transactions(spark, _root("odd"))).collect()}
+    assert set(got) == set(nodes)
+    for a in nodes:
+        assert got[a] == pytest.approx(r[idx[a]], rel=1e-6)
