@@ -7,7 +7,11 @@ Jobs: ``load_deliveries`` (typed tables and quarantine from delivery
 files), ``late_transactions`` (late delivered lines), ``monthly_counts``
 and ``value_by_recipient`` (running aggregates over transaction files).
 Each run resumes from ``--checkpoint``; schedule it as often as files
-arrive, or loop it.
+arrive, or loop it.  ``--rocksdb-state`` keeps aggregation state in
+RocksDB on executor disks (checkpointed incrementally) instead of on the
+JVM heap - the right choice for per-recipient totals, whose state grows
+with the number of addresses.  Choose it when the checkpoint is first
+created; a checkpoint keeps the state store it was started with.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ import sys
 from ledgerlens.session import build_session
 from ledgerlens.streaming import aggregates, deliveries
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 JOBS = {
     "load_deliveries": deliveries.stream_load_deliveries,
     "late_transactions": deliveries.stream_late_transactions,
@@ -33,9 +39,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--files-per-batch", type=int, default=None)
+    parser.add_argument("--rocksdb-state", action="store_true")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"ledgerlens-stream-{args.job}", master=args.master)
+    if args.rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     kwargs = {} if args.files_per_batch is None else {"files_per_batch": args.files_per_batch}
     JOBS[args.job](spark, args.source, args.out, args.checkpoint, **kwargs)
     return 0

@@ -90,3 +90,26 @@ def test_package_imports_from_a_zip(tmp_path):
     env["PYTHONPATH"] = str(archive)
     done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
     assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_command_line_stream_with_rocksdb_state(spark, tmp_path):
+    from ledgerlens.operators.recipients import value_by_recipient
+    from ledgerlens.sources.tables import transactions
+    from ledgerlens.streaming import aggregates, run
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    landing = str(tmp_path / "landing")
+    transactions(spark, _root("odd")).repartition(3).write.parquet(landing)
+    try:
+        assert run.main(["value_by_recipient", "--rocksdb-state", "--source", landing, "--out",
+                         str(tmp_path / "out"), "--checkpoint", str(tmp_path / "ck"),
+                         "--files-per-batch", "1"]) == 0
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    got = sorted(map(tuple, aggregates.current_value_by_recipient(spark, str(tmp_path / "out")).collect()), key=repr)
+    want = sorted(map(tuple, value_by_recipient(transactions(spark, _root("odd"))).collect()), key=repr)
+    assert got == want
+    assert any(name.endswith(".zip") for name in os.listdir(tmp_path / "ck" / "state" / "0" / "0"))
