@@ -4,10 +4,10 @@ Every operator aggregates transactions by address *before* touching the
 contract list.  A popular contract can receive a tenth of all rows; the
 partial aggregation folds those rows inside each task, so the shuffle
 and the join that follow see one row per address instead of one per
-transaction.  The join against the contract list uses the distinct addresses, so a
-contract listed twice never doubles a total; adaptive execution
-broadcasts the list when its measured size is small and keeps a shuffle
-join otherwise.
+transaction.  The join against the contract list uses the distinct
+addresses, so a contract listed twice never doubles a total; adaptive
+execution broadcasts the list when its measured size is small and keeps
+a shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import address_or_null, is_address
+from ledgerlens.functions.time import month_label, utc_year, valid_ts
 from ledgerlens.operators.monthly import with_month
 from ledgerlens.operators.ordering import top_k, top_k_per_group
-from ledgerlens.functions.time import month_label, utc_year, valid_ts
 
 WEI = "decimal(38,0)"
 

@@ -316,7 +316,8 @@ WITH m AS (
          regr_slope(ln(c), t) AS b, regr_intercept(ln(c), t) AS a
   FROM m WHERE t > (SELECT max(t) FROM m) - 12
 ), h AS (SELECT unnest([1, 2, 3]) AS k)
-SELECT strftime(make_date(CAST((last_t + k) // 12 + 1970 AS BIGINT), CAST((last_t + k) % 12 + 1 AS BIGINT), 1), '%m-%Y') AS month,
+SELECT strftime(make_date(CAST((last_t + k) // 12 + 1970 AS BIGINT),
+                          CAST((last_t + k) % 12 + 1 AS BIGINT), 1), '%m-%Y') AS month,
        CAST(last_t + k AS INTEGER) AS t,
        exp(a + b * (last_t + k)) AS forecast
 FROM f, h WHERE n >= 2
