@@ -26,9 +26,13 @@ JOB_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings of JOB_SETTINGS to an existing session."""
+    """Fill in the runtime settings of JOB_SETTINGS that the session leaves unset.
+
+    A setting the user or the cluster made explicitly always wins, so a
+    job can still tune broadcast or skew thresholds for its own data.
+    """
     for key, value in JOB_SETTINGS.items():
-        if spark.conf.get(key, None) != value:
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
