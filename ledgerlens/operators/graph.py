@@ -51,27 +51,35 @@ def undirected_adjacency(tx: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(tx: DataFrame, max_rounds: int = 10000) -> DataFrame:
-    """Label every address with the smallest address of its component.
+def component_labels(links: DataFrame) -> DataFrame:
+    """(node, label) for every node of ``links`` (src, dst): the smallest node it can reach.
 
-    Min-label propagation over the adjacency, with a pointer-jumping step
-    (a node adopts its label's label) that shortens long chains; stops when
-    no label changes.
+    Each round a node takes the smallest label among its neighbours and then
+    that label's own label, which shortens long chains.  Labels only fall, so
+    the rounds end by themselves, when none has changed.  The links are dealt
+    out by node once, before they are written.
     """
-    adj = _cut(undirected_adjacency(tx))
-    labels = _cut(graph_nodes(tx).select(F.col("address").alias("node"), F.col("address").alias("label")))
-    for _ in range(max_rounds):
-        offered = adj.join(labels, adj["src"] == labels["node"]).select(adj["dst"].alias("node"), "label")
-        step = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    adjacency = _cut(both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
+    labels = _cut(adjacency.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label")))
+    while True:
+        offered = (adjacency.join(labels, adjacency["src"] == labels["node"])
+                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offered")))
+        step = labels.join(offered, "node").select("node", F.col("label").alias("_old"),
+                                                   F.least("label", "_offered").alias("label"))
         jump = step.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-        hop = step.join(jump, step["label"] == jump["_via"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label"))
-        new = _cut(hop)
-        previous = labels.select("node", F.col("label").alias("_old"))
-        changed = new.join(previous, "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+        new = _cut(step.join(jump, step["label"] == jump["_via"]).select(
+            "node", "_old", F.least("label", "_via_label").alias("label")))
+        labels = new.select("node", "label")
+        if new.where(F.col("label") != F.col("_old")).isEmpty():
+            return labels
+
+
+def connected_components(tx: DataFrame) -> DataFrame:
+    """Label every address with the smallest address of its component."""
+    alone = graph_nodes(tx).select(F.col("address").alias("node"))
+    found = component_labels(undirected_adjacency(tx))
+    labels = _cut(alone.join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("address"), F.col("label").alias("component"),
                                               "component_size")
