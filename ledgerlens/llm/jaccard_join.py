@@ -30,8 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import flat_text
+from ledgerlens.llm.passages import stored
 from ledgerlens.operators.graph import component_labels
-from ledgerlens.session import scratch_path
 
 SKETCH = 64
 SMALL_REGION = 16
@@ -54,13 +54,6 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield flat_text.span_hash(sums, np.array([first]), np.array([last]))[:last - first]
 
 
-def _stored(frame: DataFrame, label: str) -> DataFrame:
-    """Write a frame to the shared folder and read it again, so that later steps don't repeat it."""
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def gram_sets(documents: DataFrame, size: int) -> DataFrame:
     """(doc_id, grams): the distinct n-gram hashes of each text."""
 
@@ -134,12 +127,12 @@ def links(documents: DataFrame, profiles: DataFrame, size: int, percent: int) ->
     Both texts of a link are the lowest ids of their sets.
     """
     kept = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    kept = _stored(kept.select("doc_id").join(profiles.drop("digest"), "doc_id"), "sets")
-    placed = _stored(kept.select("doc_id", F.explode("first").alias("region")), "regions")
-    shared = _stored(placed.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shared")
+    kept = stored(kept.select("doc_id").join(profiles.drop("digest"), "doc_id"), "sets")
+    placed = stored(kept.select("doc_id", F.explode("first").alias("region")), "regions")
+    shared = stored(placed.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shared")
     met = placed.join(shared, "region")
     central = met.groupBy("doc_id").agg(F.count(F.lit(1)).alias("meets"))
-    members = _stored(met.join(kept.drop("first").join(central, "doc_id"), "doc_id"), "members")
+    members = stored(met.join(kept.drop("first").join(central, "doc_id"), "doc_id"), "members")
 
     small = members.where(F.col("members") <= SMALL_REGION)
     pairs = (small.alias("a").join(small.alias("b"), F.col("a.region") == F.col("b.region"))
@@ -148,22 +141,22 @@ def links(documents: DataFrame, profiles: DataFrame, size: int, percent: int) ->
     large = members.where(F.col("members") > SMALL_REGION)
     pivots = large.groupBy("region").agg(F.max(F.struct("meets", (-F.col("doc_id")).alias("back"), "doc_id", "sketch",
                                                         "n_shingles")).alias("p"))
-    pivots = _stored(pivots.select("region", "p.doc_id", "p.sketch", "p.n_shingles"), "pivots")
+    pivots = stored(pivots.select("region", "p.doc_id", "p.sketch", "p.n_shingles"), "pivots")
     around = large.alias("a").join(pivots.alias("p"), F.col("a.region") == F.col("p.region"))
     to_pivot = (around.where((F.col("a.doc_id") != F.col("p.doc_id")) & _may_link("a", "p", percent))
                 .select(F.col("a.doc_id").alias("a"), F.col("p.doc_id").alias("b")).distinct())
-    near = _stored(pairs.distinct().withColumn("pivot", F.lit(False))
+    near = stored(pairs.distinct().withColumn("pivot", F.lit(False))
                    .unionByName(to_pivot.withColumn("pivot", F.lit(True))), "near")
     wanted = near.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(large.select("doc_id")).distinct()
-    sets = _stored(gram_sets(documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "grams")
-    first = _stored(_linked(near.select("a", "b").distinct(), sets, percent), "links")
+    sets = stored(gram_sets(documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "grams")
+    first = stored(_linked(near.select("a", "b").distinct(), sets, percent), "links")
 
     # Texts of one region that are linked to its pivot need no further link between them.
     ring = F.floor(F.log("a.n_shingles") / F.log(F.lit(100 / percent))).cast("int")
     # No linked texts of a ring and the next one are further apart than this.
     reach = F.pow(F.lit(100 / percent), ring + 2) * 2 * (100 - percent) / (100 + percent)
     linked = first.select("a", F.col("b").alias("_pivot"), F.lit(True).alias("inner"))
-    rings = _stored(around.select("a.region", F.col("a.doc_id").alias("a"), F.col("p.doc_id").alias("_pivot"),
+    rings = stored(around.select("a.region", F.col("a.doc_id").alias("a"), F.col("p.doc_id").alias("_pivot"),
                                   "a.n_shingles", "a.sketch", ring.alias("size_ring"),
                                   _apart(F.col("a.sketch"), F.col("p.sketch")).alias("apart"), reach.alias("reach"))
                     .join(linked, ["a", "_pivot"], "left")
@@ -193,7 +186,7 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     component.  Rows that repeat an id are in one group.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    profiles = _stored(_profiles(texts, size, percent), "profiles")
+    profiles = stored(_profiles(texts, size, percent), "profiles")
     known = profiles.where(F.col("doc_id").isNotNull())
     labels = component_labels(links(texts, known, size, percent))
     # Equal sets share a group, which takes the label of the set's lowest id.
@@ -201,7 +194,7 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     grouped = equal.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("component_id"))
     empty = profiles.where("n_shingles = 0 or doc_id is null").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return (known.where("n_shingles > 0").join(_stored(grouped, "groups"), "digest")
+    return (known.where("n_shingles > 0").join(stored(grouped, "groups"), "digest")
             .select("doc_id", "n_shingles", "component_id").unionByName(empty))
 
 
