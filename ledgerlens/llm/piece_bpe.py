@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 SPACE = "▁"
@@ -148,17 +149,15 @@ class PieceCodec:
                 self.written[chunk] = found
         return found
 
-    def digests(self, text: str) -> tuple[int, str, str]:
-        """Number of ids, digest of the ids joined by commas, and digest of the text decoded from them."""
+    def both_ways(self, text: str) -> tuple[str, str]:
+        """The ids of a text, joined by commas, and the text that they decode to."""
         chunks = _chunks(text)
         written = list(map(self.written.get, chunks))
         if None in written:
             written = [w or self.write(chunk) for w, chunk in zip(written, chunks, strict=True)]
         if self.altered:
             chunks = [self.altered.get(chunk, chunk) for chunk in chunks]
-        ids, decoded = ",".join(written), "".join(chunks).replace(SPACE, " ").removeprefix(" ")
-        n = ids.count(",") + 1 if ids else 0
-        return n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
+        return ",".join(written), "".join(chunks).replace(SPACE, " ").removeprefix(" ")
 
 
 def _chunks(text: str) -> list[str]:
@@ -201,10 +200,13 @@ def encode_documents(documents: DataFrame, model_path: str, ids: bool = False) -
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                n, sent, back = zip(*map(codec.digests, texts), strict=True)
-                columns = [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(sent), pa.array(back)]
+                written, decoded = zip(*map(codec.both_ways, texts), strict=True)
+                columns = [part.column("doc_id"), pa.array([w.count(",") + bool(w) for w in written], pa.int64()),
+                           pa.array([hashlib.sha256(w.encode()).hexdigest() for w in written]),
+                           pa.array([hashlib.sha256(d.encode()).hexdigest() for d in decoded])]
                 if ids:
-                    columns.append(pa.array(map(codec.encode, texts), pa.list_(pa.int32())))
+                    split = pc.split_pattern(pa.array([w or None for w in written], pa.string()), ",")
+                    columns.append(split.cast(pa.list_(pa.int32())).fill_null([]))
                 yield pa.record_batch(columns, names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()

@@ -122,30 +122,48 @@ def _quick(rule: Rule) -> str:
     return f"{one_class[1]}{{{rule.least},}}" if one_class and not rule.group else rule.pattern
 
 
-def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """(doc_id, spans) for every row of ``documents`` (doc_id, text).
+def mark_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, column: str = "spans") -> DataFrame:
+    """``documents`` (doc_id, text, ...) with the matches of all rules, by start and then by the order of the rules.
 
-    ``spans`` lists the matches of all rules by start and then by the order of
-    the rules.  A null text has none, repeated rows and null ids are kept.
+    A null text has none; repeated rows and null ids are kept.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    content, kinds = F.coalesce("text", F.lit("")), F.col("_kinds")
     trigrams = sorted({t for r in rules for term in required_trigrams(r.pattern) for t in term})
     none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
     if trigrams:
-        found = candidates(trigram_postings(texts, trigrams), rules).withColumnRenamed("doc_id", "_id")
-        texts = texts.join(found, texts["doc_id"].eqNullSafe(found["_id"]), "left").drop("_id")
+        found = candidates(trigram_postings(documents, trigrams), rules)
+        found = found.select(F.col("doc_id").alias("_id"), F.col("kinds").alias("_kinds"))
+        texts = documents.join(found, documents["doc_id"].eqNullSafe(found["_id"]), "left").drop("_id")
     else:
-        texts = texts.withColumn("kinds", F.array().cast("array<string>"))
-    text, parts = F.col("text"), []
+        texts = documents.withColumn("_kinds", F.array().cast("array<string>"))
+    parts = []
     for rule in rules:
-        scanned = F.array_contains("kinds", rule.kind) if required_trigrams(rule.pattern) else text.rlike(_quick(rule))
+        scanned = F.array_contains(kinds, rule.kind) if required_trigrams(rule.pattern) else content.rlike(_quick(rule))
         exact = Rule(rule.kind, _quick(rule), rule.group, rule.least)
-        parts.append(F.when(scanned, matches(text, exact)).otherwise(none))
+        parts.append(F.when(scanned, matches(content, exact)).otherwise(none))
     order = {rule.kind: i for i, rule in enumerate(rules)}
     rank = F.create_map(*[F.lit(x) for item in order.items() for x in item])
     ranked = F.transform(F.concat(*parts), lambda s: F.struct(
         s["start"].alias("start"), rank[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
-    return texts.select("doc_id", F.array_sort(ranked).alias("spans"))
+    return texts.withColumn(column, F.array_sort(ranked)).drop("_kinds")
+
+
+def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """(doc_id, spans) for every row of ``documents``; see ``mark_secrets``."""
+    return mark_secrets(documents.select("doc_id", "text"), rules).select("doc_id", "spans")
+
+
+def redacted(text: Column, spans: Column) -> Column:
+    """The text with every span, or what overlapping ones cover, replaced by the kind of the first in brackets."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, s: Column) -> Column:
+        between = F.substr(text, state["at"] + 1, s["start"] - state["at"])
+        out = F.when(s["start"] >= state["at"], F.concat(state["out"], between, F.lit("["), s["kind"], F.lit("]")))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.otherwise(state["out"]).alias("out"))
+
+    clean = F.aggregate(spans, start, step, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1)))
+    return F.when(F.size(spans) > 0, clean).otherwise(text)
 
 
 def written(spans: Column) -> Column:
