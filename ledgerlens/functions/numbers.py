@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_INTEGER = r"^ *[+-]?[0-9]+ *$"
+PLAIN_INTEGER = r"\A *[+-]?[0-9]+ *\z"
 
 WEI = "decimal(38,0)"
 

@@ -51,10 +51,14 @@ def sample_per_month(tx: DataFrame, n: int = 100, seed: int = 7) -> DataFrame:
 
     Each row gets a seeded random key and the ``n`` smallest keys of a
     month are kept; Spark's group limit keeps only ``n`` candidates per
-    month in every task before the shuffle.  The same seed over the same
-    input files gives the same sample.
+    month in every task before the shuffle.  A row's key depends on the
+    seed, its content and which of its copies it is, so the same seed gives
+    the same sample however the input is split.
     """
-    rows = with_month(tx).withColumn("_key", F.rand(seed))
+    shown = ["month", "hash", "block_hash", "from_address", "to_address", "value"]
+    copies = with_month(tx).groupBy(*shown).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).withColumn(
+        "_key", F.xxhash64(F.lit(seed), *shown, "_copy"))
     w = Window.partitionBy("month").orderBy("_key")
     picked = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-    return picked.select("month", "hash", "block_hash", "from_address", "to_address", "value")
+    return picked.select(*shown)

@@ -203,7 +203,7 @@ def pool_tag(extra_data: str = "extra_data"):
     bytes that happen to decode are not mistaken for a name."""
     text = hex_to_text(extra_data)
     tag = F.lower(F.trim(F.substring_index(text, "/", 1)))
-    return F.when(text.rlike("^[\\x20-\\x7e]+$") & tag.rlike("^[a-z0-9][a-z0-9 ._-]{2,}$"), tag)
+    return F.when(text.rlike(r"\A\P{C}+\z") & tag.rlike(r"\A[\p{L}\p{N}][\p{L}\p{M}\p{N} ._-]*\z"), tag)
 
 
 def miner_pool_attribution(blocks: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A token classifier over contracts' declared function selectors.
 
 Features are the set of lower-cased 4-byte selectors a contract declares,
-one-hot encoded by Spark ML's ``CountVectorizer``; the model is a
+one-hot encoded by Spark ML's ``HashingTF``; the model is a
 distributed logistic regression.  The exporter's ``is_erc20`` flag is the
 label; it is itself a heuristic, so agreement is measured, not assumed.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +21,14 @@ def held_out_flag(address: str = "address"):
     return F.substring(F.col(address), -1, 1).isin("e", "f")
 
 
-def token_scores(contracts: DataFrame, reg: float = 0.3, min_contracts: int = 2,
-                 max_iter: int = 100) -> DataFrame:
+def token_scores(contracts: DataFrame, reg: float = 0.01, features: int = 1 << 20, max_iter: int = 100) -> DataFrame:
     """(address, held_out, p_token, is_token_pred) for every distinct contract.
 
-    A selector becomes a feature only when at least ``min_contracts``
-    training contracts declare it: one-off selectors cannot generalise and
-    only let the model memorise noise.  ``reg`` is an L2 penalty, strong
-    because the flag being learned is noisy.
+    Every selector counts: its hash picks one of ``features`` weights, so no
+    vocabulary is gathered.  ``reg`` is an L2 penalty on
+    unscaled features, which holds back selectors that few contracts
+    declare.  Without any labelled contract all scores
+    are one half.
     """
     c = (contracts.where(F.col("address").isNotNull()).dropDuplicates(["address"])
          .select("address", "is_erc20",
@@ -37,9 +37,10 @@ def token_scores(contracts: DataFrame, reg: float = 0.3, min_contracts: int = 2,
          .withColumn("held_out", held_out_flag()))
     train = c.where(~F.col("held_out") & F.col("is_erc20").isNotNull()).withColumn(
         "label", F.col("is_erc20").cast("double"))
-    vectorizer = CountVectorizer(inputCol="selectors", outputCol="features", binary=True,
-                                 minDF=float(min_contracts))
-    model = Pipeline(stages=[vectorizer, LogisticRegression(regParam=reg, maxIter=max_iter)]).fit(train)
+    if train.isEmpty():
+        return c.select("address", "held_out", F.lit(0.5).alias("p_token"), F.lit(True).alias("is_token_pred"))
+    hashed = HashingTF(inputCol="selectors", outputCol="features", binary=True, numFeatures=features)
+    model = Pipeline(stages=[hashed, LogisticRegression(regParam=reg, maxIter=max_iter, standardization=False)]).fit(train)
     scored = model.transform(c)
     p = vector_to_array("probability")[1]
     return scored.select("address", "held_out", p.alias("p_token"), (p >= 0.5).alias("is_token_pred"))

@@ -13,6 +13,8 @@ round, plans stay one round deep and recovery redoes at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +92,7 @@ def pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_round
 
     Rank held by addresses that send nothing is spread evenly over all
     nodes, so the vector always sums to 1.  Iterates until the L1 change
-    falls below ``tol``.
+    falls below ``tol``, and fails when that takes more than ``max_rounds``.
     """
     edges = weighted_edges(tx)
     out_w = edges.groupBy(F.col("src").alias("address")).agg(F.sum("w").cast("bigint").alias("out_weight"))
@@ -127,6 +129,8 @@ def pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_round
         dangling = stats["m"]
         if stats["d"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks have not settled after {max_rounds} rounds; allow more, or a larger tol")
     return ranks.join(nodes, "address").select("address", F.col("rank").alias("pagerank"), "out_weight",
                                                "in_weight")
 
@@ -137,7 +141,7 @@ def busiest_recipient(tx: DataFrame) -> DataFrame:
     return top_k(counts, 1, "n", "to_address")
 
 
-def hops_from(tx: DataFrame, source: str | None = None, max_rounds: int = 100000) -> DataFrame:
+def hops_from(tx: DataFrame, source: str | None = None) -> DataFrame:
     """Fewest links from ``source`` (default: the busiest recipient) to every reachable address.
 
     Breadth-first search: each round joins the frontier with the
@@ -153,7 +157,7 @@ def hops_from(tx: DataFrame, source: str | None = None, max_rounds: int = 100000
     # One state row per address: its hop count, null until reached.
     state = _cut(graph_nodes(tx).select("address", F.when(F.col("address") == source, F.lit(0))
                                         .cast("int").alias("hops")))
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         frontier = state.where(F.col("hops") == k - 1).select(F.col("address").alias("src"))
         touched = (frontier.join(adj, "src").select(F.col("dst").alias("address")).distinct()
                    .withColumn("_new", F.lit(True)))

@@ -245,6 +245,6 @@ def forecast_counts(tx: DataFrame, window_months: int = 12, horizon: int = 3) ->
     fit = fit.withColumn("_b", slope).withColumn("_a", (F.col("_sy") - F.col("_b") * F.col("_sx")) / F.col("_n"))
     ahead = fit.select("_last", "_a", "_b", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"))
     t = F.col("_last") + F.col("_h")
-    start = F.make_date((F.floor(t / 12) + 1970).cast("int"), (t % 12 + 1).cast("int"), F.lit(1))
+    start = F.make_date((F.floor(t / 12) + 1970).cast("int"), (F.pmod(t, F.lit(12)) + 1).cast("int"), F.lit(1))
     return ahead.select(F.date_format(start, "MM-yyyy").alias("month"), t.cast("int").alias("t"),
                         F.exp(F.col("_a") + F.col("_b") * F.col("_h")).alias("forecast"))

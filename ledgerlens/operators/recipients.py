@@ -94,9 +94,12 @@ def txs_to_contracts(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """Transaction rows sent to a listed contract, all columns unchanged.
 
     A row-level semi join: a skewed contract partition is split by
-    adaptive skew-join handling rather than processed by one task.
+    adaptive skew-join handling rather than processed by one task.  That
+    needs both sides to come straight from their shuffles, so the contract
+    list is not made distinct first.
     """
-    return tx.join(contract_addresses(contracts, "to_address"), "to_address", "left_semi").select(*tx.columns)
+    listed = contracts.where(is_address("address")).select(F.col("address").alias("to_address"))
+    return tx.join(listed, "to_address", "left_semi").select(*tx.columns)
 
 
 def filter_address_list(tx: DataFrame, addresses: list[str]) -> DataFrame:

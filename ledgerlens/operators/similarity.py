@@ -68,9 +68,10 @@ def near_duplicate_pairs(contracts: DataFrame, min_similarity: float = 0.8, band
         "shingles").alias("h"))
     binned = hashed.groupBy("code_id", F.pmod(F.col("h"), F.lit(slots)).alias("bin")).agg(F.min("h").alias("m"))
     sig = binned.groupBy("code_id").agg(F.map_from_entries(F.collect_list(F.struct("bin", "m"))).alias("sig"))
-    band_keys = [F.xxhash64(*[F.col("sig")[F.lit(b * rows + j).cast("long")] for j in range(rows)])
-                 for b in range(bands)]
-    banded = sig.select("code_id", F.posexplode(F.array(*band_keys)).alias("band", "bucket"))
+    # A band without any shingle says nothing and gets no bucket: short codes have many of them.
+    values = [[F.col("sig")[F.lit(b * rows + j).cast("long")] for j in range(rows)] for b in range(bands)]
+    band_keys = [F.when(F.coalesce(*v).isNotNull(), F.xxhash64(*v)) for v in values]
+    banded = sig.select("code_id", F.posexplode(F.array(*band_keys)).alias("band", "bucket")).where("bucket is not null")
     # Codes sharing a band bucket; each bucket's members pair up as candidates.
     a = banded.alias("a")
     b = banded.alias("b")

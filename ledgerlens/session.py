@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings every job relies on.  UTC keeps calendar buckets independent of
@@ -49,8 +50,10 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None,
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
+    submitted = SparkConf()
     for key, value in JOB_SETTINGS.items():
-        builder = builder.config(key, value)
+        if not submitted.contains(key):
+            builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
