@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import flat_text
-from ledgerlens.llm.passages import stored
+from ledgerlens.llm.passages import discard, stored
 from ledgerlens.operators.graph import component_labels
 
 SKETCH = 64
@@ -112,8 +112,10 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             & ((100 + percent) * _apart(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")) <= (100 - percent) * (n + m)))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _linked(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough; only their texts are read again."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(gram_sets(documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "grams")
     left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("_x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("_y"))
     both = F.size(F.array_intersect("_x", "_y"))
@@ -133,6 +135,8 @@ def links(documents: DataFrame, profiles: DataFrame, size: int, percent: int) ->
     met = placed.join(shared, "region")
     central = met.groupBy("doc_id").agg(F.count(F.lit(1)).alias("meets"))
     members = stored(met.join(kept.drop("first").join(central, "doc_id"), "doc_id"), "members")
+    for used in (kept, placed, shared):
+        discard(used)
 
     small = members.where(F.col("members") <= SMALL_REGION)
     pairs = (small.alias("a").join(small.alias("b"), F.col("a.region") == F.col("b.region"))
@@ -145,11 +149,8 @@ def links(documents: DataFrame, profiles: DataFrame, size: int, percent: int) ->
     around = large.alias("a").join(pivots.alias("p"), F.col("a.region") == F.col("p.region"))
     to_pivot = (around.where((F.col("a.doc_id") != F.col("p.doc_id")) & _may_link("a", "p", percent))
                 .select(F.col("a.doc_id").alias("a"), F.col("p.doc_id").alias("b")).distinct())
-    near = stored(pairs.distinct().withColumn("pivot", F.lit(False))
-                   .unionByName(to_pivot.withColumn("pivot", F.lit(True))), "near")
-    wanted = near.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(large.select("doc_id")).distinct()
-    sets = stored(gram_sets(documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "grams")
-    first = stored(_linked(near.select("a", "b").distinct(), sets, percent), "links")
+    near = stored(pairs.unionByName(to_pivot).distinct(), "near")
+    first = stored(_linked(near, documents, size, percent), "links")
 
     # Texts of one region that are linked to its pivot need no further link between them.
     ring = F.floor(F.log("a.n_shingles") / F.log(F.lit(100 / percent))).cast("int")
@@ -173,7 +174,7 @@ def links(documents: DataFrame, profiles: DataFrame, size: int, percent: int) ->
                    & (F.col("x.cell") == F.col("y.cell")) & ~(F.col("x.inner") & F.col("y.inner"))
                    & (F.col("x.a") != F.col("y.a")) & _may_link("x", "y", percent))
             .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct())
-    found = first.unionByName(_linked(rest, sets, percent))
+    found = first.unionByName(_linked(stored(rest, "rest"), documents, size, percent))
     return found.select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
