@@ -39,7 +39,7 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n + 1]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of about ``most_bytes`` of text (one longer text is a piece of its own)."""
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)

@@ -47,7 +47,16 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
         frame.write.parquet(path)
     finally:
         spark.conf.set(setting, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    out = spark.read.schema(frame.schema).parquet(path)
+    out.stored_at = path
+    return out
+
+
+def discard(frame: DataFrame) -> None:
+    """Remove the files of a frame that ``stored`` has written and nothing reads any more."""
+    spark = frame.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(frame.stored_at)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def find_anchors(values: np.ndarray, firsts: np.ndarray, length: int, prefix: int
@@ -124,33 +133,34 @@ def several_contexts(contexts: DataFrame) -> DataFrame:
     return contexts.join(stored(shared, "prefixes"), "prefix", "left_semi").select("at.*")
 
 
-def with_places(documents: DataFrame, single: DataFrame, repeated: DataFrame) -> DataFrame:
+def with_places(documents: DataFrame, first: DataFrame, mixed: DataFrame, kept: DataFrame) -> DataFrame:
     """``documents`` (doc_id, text) with the windows that ``covered_items`` takes.
 
-    ``single`` (doc_id, start, windows) are ranges of windows to keep, ``repeated`` (doc_id, start)
-    windows to remove all the same; what neither names is removed.
+    Windows in the ranges ``first`` (doc_id, start, windows) stay, all others are removed.  Of the ranges
+    ``mixed``, only the windows in ``kept`` (doc_id, start) stay.
     """
-    kept = single.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("single"))
-    gone = repeated.groupBy("doc_id").agg(F.collect_list("start").alias("repeated"))
-    places = kept.join(gone, "doc_id", "left")
+    frames = {"first": first, "mixed": mixed, "kept": kept.withColumn("windows", F.lit(1))}
+    ranges = [frame.select("doc_id", "start", "windows", F.lit(i).cast("byte").alias("kind"))
+              for i, frame in enumerate(frames.values())]
+    lists = [F.collect_list(F.when(F.col("kind") == i, F.struct("start", "windows"))).alias(name)
+             for i, name in enumerate(frames)]
+    places = ranges[0].unionByName(ranges[1]).unionByName(ranges[2]).groupBy("doc_id").agg(*lists)
     return documents.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id", "left")
 
 
 def covered_items(part: pa.RecordBatch, firsts: np.ndarray, length: int) -> np.ndarray:
     """Which items of a batch of ``with_places`` lie in windows to remove."""
-    def lists(name: str) -> tuple[pa.Array, np.ndarray]:
+    n = int(firsts[-1])
+
+    def inside(name: str) -> np.ndarray:
         column = part.column(name).fill_null([])
-        return column.flatten(), np.repeat(firsts[:-1], np.diff(np.asarray(column.offsets)))
+        ranges, change = column.flatten(), np.zeros(n + 1, np.int64)
+        start = np.asarray(ranges.field("start"), np.int64) + np.repeat(firsts[:-1], np.diff(np.asarray(column.offsets)))
+        np.add.at(change, start, 1)
+        np.add.at(change, start + np.asarray(ranges.field("windows"), np.int64), -1)
+        return np.cumsum(change)[:n] > 0
 
-    n = int(firsts[-1])
-    change = np.zeros(n + 1, np.int64)
-    single, base = lists("single")
-    start = np.asarray(single.field("start"), np.int64) + base
-    np.add.at(change, start, 1)
-    np.add.at(change, start + np.asarray(single.field("windows"), np.int64), -1)
-    remove = np.cumsum(change)[:n] == 0
-    repeated, base = lists("repeated")
-    remove[np.asarray(repeated, np.int64) + base] = True
+    remove = ~inside("first") | inside("mixed") & ~inside("kept")
     ends = np.repeat(firsts[1:], np.diff(firsts))
     starts = np.flatnonzero(remove & (np.arange(n) + length <= ends))
     cover = np.zeros(n + 1, np.int64)

@@ -25,11 +25,11 @@ from ledgerlens.llm import flat_text, passages
 GROUP = 200_000
 
 
-def deep_nodes(group: pa.Table) -> pa.Table:
-    """Suffixes (doc_id, start) below the deepest internal nodes of one group's subtree.
+def lone_leaves(group: pa.Table) -> pa.Table:
+    """Suffixes (doc_id, start) of one group's subtree that hang from no deep internal node.
 
     The suffixes are sorted by their paths; neighbours whose paths agree to the full
-    depth hang from the same internal node.  A suffix given twice counts once.
+    depth hang from the same internal node, which is a repeat.  A suffix given twice counts once.
     """
     depths = [name for name in group.column_names if name.startswith("depth_")]
     path = [group.column(name).to_numpy() for name in depths]
@@ -39,14 +39,13 @@ def deep_nodes(group: pa.Table) -> pa.Table:
     other = (doc[order][1:] != doc[order][:-1]) | (start[order][1:] != start[order][:-1])
     node = np.cumsum(np.r_[True, ~same])[:len(order)]
     places = np.bincount(node, np.r_[True, other | ~same][:len(order)])
-    return group.select(["doc_id", "start"]).take(pa.array(order[places[node] > 1]))
+    return group.select(["doc_id", "start"]).take(pa.array(order[places[node] == 1]))
 
 
-def repeated_suffixes(suffixes: DataFrame, group: int = GROUP) -> DataFrame:
-    """(doc_id, start) of the ``suffixes`` whose whole path (columns depth_...) another one shares."""
+def unrepeated_suffixes(suffixes: DataFrame, group: int = GROUP) -> DataFrame:
+    """(doc_id, start) of the ``suffixes`` whose whole path (columns depth_...) no other one shares."""
     depths = [name for name in suffixes.columns if name.startswith("depth_")]
     keyed = suffixes.withColumn("prefix", F.col(depths[0]))
-    nodes = None
     for depth in [*depths[1:], None]:
         large = keyed.groupBy("prefix").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > group)
         large = passages.stored(large.select("prefix", F.lit(True).alias("_large")), "large-groups")
@@ -56,13 +55,11 @@ def repeated_suffixes(suffixes: DataFrame, group: int = GROUP) -> DataFrame:
         if depth:
             longer = F.when(F.col("_large"), F.xxhash64("prefix", depth)).otherwise(F.col("prefix"))
             keyed = divided.withColumn("prefix", longer).drop("_large")
-        else:
-            nodes = divided.where("_large").select("doc_id", "start")
+        else:  # still large at full depth: one node, all of it repeated
             keyed = divided.where("_large is null").drop("_large")
     bins = suffixes.count() // group + 1
     spread = keyed.withColumn("prefix", F.pmod(F.xxhash64("prefix"), F.lit(bins)))
-    found = spread.groupBy("prefix").applyInArrow(deep_nodes, "doc_id long, start int")
-    return found if nodes is None else found.unionByName(nodes)
+    return spread.groupBy("prefix").applyInArrow(lone_leaves, "doc_id long, start int")
 
 
 def remove_repeats(documents: DataFrame, length: int = 50, prefix: int = 16, text: bool = True) -> DataFrame:
@@ -80,9 +77,10 @@ def remove_repeats(documents: DataFrame, length: int = 50, prefix: int = 16, tex
         .select("prefix", "context", "at", (F.col("at") == F.col("_last")).alias("single")), "contexts")
     step = -(-length // 5)
     depths = [*range(step, length, step), length]
-    suffixes = passages.stored(passages.window_hashes(known, passages.several_contexts(contexts), passages.word_items,
-                                                      length, depths), "suffixes")
-    placed = passages.with_places(documents, contexts.where("single").select("at.*"), repeated_suffixes(suffixes))
+    mixed = passages.stored(passages.several_contexts(contexts), "mixed")
+    suffixes = passages.stored(passages.window_hashes(known, mixed, passages.word_items, length, depths), "suffixes")
+    leaves = passages.stored(unrepeated_suffixes(suffixes), "leaves")
+    placed = passages.with_places(documents, contexts.where("single").select("at.*"), mixed, leaves)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in flat_text.slices(batches):

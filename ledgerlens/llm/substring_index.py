@@ -35,6 +35,8 @@ class SuffixArrays:
         if len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (rank, one), (_, other) = self.levels.pop(), self.levels.pop()
             self.levels.append((rank + 1, self._sorted(one.unionByName(other))))
+            passages.discard(one)
+            passages.discard(other)
         new = anchors.groupBy("prefix", "context").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"))
         for _, level in self.levels:
             new = new.join(level.select("prefix", "context"), ["prefix", "context"], "left_anti")
@@ -51,7 +53,7 @@ def byte_items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat_text.utf8(texts)
 
 
-def remove_seen(documents: DataFrame, length: int = 100, prefix: int = 40, batches: int = 4,
+def remove_seen(documents: DataFrame, length: int = 100, prefix: int = 64, batches: int = 4,
                 text: bool = True) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row of ``documents`` (doc_id, text).
 
@@ -69,16 +71,12 @@ def remove_seen(documents: DataFrame, length: int = 100, prefix: int = 40, batch
         batch = batch if high is None else batch.where(F.col("doc_id") <= high)
         index.add(passages.anchors(batch, byte_items, length, prefix))
     first = index.rows()
-    half = f"depth_{length // 2}"
-    windows = passages.stored(passages.window_hashes(known, passages.several_contexts(first), byte_items, length,
-                                                     [length // 2, length]), "windows")
-    whole = [half, f"depth_{length}"]
-    # A string keeps its first place; the few that have another one are told so.
-    place = F.struct("doc_id", "start")
-    origin = windows.groupBy(*whole).agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-    origin = passages.stored(origin.where("_first < _last").drop("_last"), "origins")
-    later = windows.join(origin, whole).where(place > F.col("_first")).select("doc_id", "start")
-    placed = passages.with_places(documents, first.select("at.*"), later)
+    mixed = passages.stored(passages.several_contexts(first), "mixed")
+    windows = passages.window_hashes(known, mixed, byte_items, length, [length // 2, length])
+    # Each string keeps its first place.
+    origins = passages.stored(windows.groupBy(f"depth_{length // 2}", f"depth_{length}").agg(
+        F.min(F.struct("doc_id", "start")).alias("at")).select("at.*"), "origins")
+    placed = passages.with_places(documents, first.select("at.*"), mixed, origins)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in flat_text.slices(batches):
