@@ -183,8 +183,11 @@ def train(w: Weights, moments: Weights, stream: np.ndarray, rate: float = 0.05)
             w[name][at_rows] -= (rate * g / np.sqrt(moments[name][at_rows] + 1e-6)).astype(np.float32)
 
 
-def fit(documents: DataFrame, vocabulary: Vocabulary, weights: Weights, trainers: int, seed: int) -> Weights:
-    """Train copies of ``weights`` in ``trainers`` tasks and average them by the words that each has seen."""
+def fit(documents: DataFrame, vocabulary: Vocabulary, weights: Weights, trainers: int) -> Weights:
+    """Train copies of ``weights`` in ``trainers`` tasks and average them by the words that each has seen.
+
+    Texts are dealt out evenly, without a key, so exactly ``trainers`` sets of weights come back.
+    """
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +214,7 @@ def fit(documents: DataFrame, vocabulary: Vocabulary, weights: Weights, trainers
         yield pa.record_batch([pa.array([seen]), *[pa.array([w[k].tobytes()]) for k in names]], ["seen", *names])
 
     names = sorted(weights)
-    dealt = documents.select("text").repartition(trainers, F.xxhash64("doc_id", F.lit(seed)))
+    dealt = documents.select("text").repartition(trainers)
     rows = dealt.mapInArrow(run, "seen long, " + ", ".join(f"`{k}` binary" for k in names)).collect()
     total = sum(r["seen"] for r in rows)
     if not total:
@@ -271,8 +274,8 @@ def score_likelihood(documents: DataFrame, training: Column, share: int = 16, ro
     end = vocabulary.look_up(np.array([END]))[0]
     weights["end"] = end.astype(np.float32)
     some = learnt.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    for i in range(rounds if words else 0):
-        weights = fit(some, vocabulary, weights, trainers, i)
+    for _ in range(rounds if words else 0):
+        weights = fit(some, vocabulary, weights, trainers)
     weights["end"] = end.astype(np.float32)
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, weights, tails))
 
