@@ -3,14 +3,16 @@
     spark-submit --py-files ledgerlens.zip ledgerlens/plans/jobs.py top_contracts_by_value \\
         --input s3a://bucket/ledger --output s3a://bucket/results
 
-(or ``python -m ledgerlens.plans.jobs ...`` for a local run).  Iterative
+(or ``python -m ledgerlens.plans.jobs ...`` for a local run).  ``--format csv`` reads the exporter's CSV files
+instead, and ``filter_address_list`` with ``--address`` saves the transactions sent to given addresses.  Iterative
 questions and in-place merges need ``spark.checkpoint.dir`` on shared
 storage when run on a cluster.  Tables are
 read from ``<input>/<table>.parquet`` with declared schemas.  Keyed
 results are saved as JSON ``[key, value]`` lines under
 ``<output>/<job>/<UTC run time>/<name>``; other results as Parquet under
 ``<output>/<job>/<UTC run time>/result``.  Loaders append to
-``<output>/<kind>``; merges replace the table they merged into.
+``<output>/<kind>``; merges replace the table they merged into and keep the
+version before as ``<table>-before-<UTC run time>.parquet``.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from ledgerlens.operators import deliveries as D
-from ledgerlens.plans import addresses, advanced, blocks, contracts, deliveries, monthly, quality, recipients
-from ledgerlens.session import build_session, checkpoint_root, configure
+from ledgerlens.plans import (addresses, advanced, blocks, contracts, deliveries, monthly, quality, receipts,
+                              recipients)
+from ledgerlens.operators.recipients import filter_address_list
+from ledgerlens.session import build_session, configure
 from ledgerlens.sinks import run_stamp, write_json_result, write_table
-from ledgerlens.sources.tables import export_lines, read_table, table_path
+from ledgerlens.sources.tables import FORMAT, HEADER, export_lines, read_table, table_path, transactions
 
 # Questions saved as JSON [key, value] lines: name -> list of (result name, key, value).
 JSON_RESULTS = {
@@ -39,7 +43,7 @@ JSON_RESULTS = {
     "top_recipients_by_gas": [("top10_recipients_by_gas", "to_address", "total_gas")],
 }
 
-PLAN_MODULES = [monthly, recipients, blocks, contracts, quality, addresses, deliveries, advanced]
+PLAN_MODULES = [monthly, recipients, blocks, contracts, quality, addresses, deliveries, advanced, receipts]
 
 # Questions whose rows are appended to a table under the output root.
 LOADERS = {"load_transactions_csv": "transactions", "load_blocks_csv": "blocks",
@@ -57,29 +61,43 @@ def find_question(name: str):
     raise SystemExit(f"unknown question: {name}")
 
 
-def merge_in_place(spark: SparkSession, root: str, table: str, kind: str) -> str:
-    """Merge deliveries into ``<root>/<table>.parquet`` and replace it.
+def merge_in_place(spark: SparkSession, root: str, table: str, kind: str, stamp: str) -> str:
+    """Merge deliveries into ``<root>/<table>.parquet``.
 
-    The merged result is checkpointed to reliable storage first, so the
-    old files can be overwritten although the merge read them, and a lost
-    executor during the overwrite recomputes from the checkpoint.  Re-running
-    with the same deliveries gives the same table.
+    The merged table is written whole beside the old one, and only then do the two change names.
+    A run that stops before leaves the table as it was; one that stops between the two renames leaves
+    the old and the new version complete beside each other.  Re-running with the same deliveries gives the same table.
     """
-    merged = D.upsert(read_table(spark, root, table), export_lines(spark, root), kind)
-    merged = merged.checkpoint(eager=True)
     path = table_path(root, table)
-    merged.write.mode("overwrite").parquet(path)
+    new, old = table_path(root, f"{table}-merged-{stamp}"), table_path(root, f"{table}-before-{stamp}")
+    D.upsert(read_table(spark, root, table), export_lines(spark, root), kind).write.parquet(new)
+    _rename(spark, path, old)
+    try:
+        _rename(spark, new, path)
+    except Exception:
+        _rename(spark, old, path)
+        raise
     return path
 
 
-def run(spark: SparkSession, name: str, input_root: str, output_root: str) -> list[str]:
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = to_path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(to_path(target)) or not files.rename(to_path(source), to_path(target)):
+        raise OSError(f"can't rename {source} to {target}")
+
+
+def run(spark: SparkSession, name: str, input_root: str, output_root: str,
+        addresses: list[str] | None = None) -> list[str]:
     configure(spark)
     stamp = run_stamp()
     if name in MERGES:
-        checkpoint_root(spark)
         table, kind = MERGES[name]
-        return [merge_in_place(spark, input_root, table, kind)]
-    df = find_question(name)(spark, input_root)
+        return [merge_in_place(spark, input_root, table, kind, stamp)]
+    if name == "filter_address_list":
+        df = filter_address_list(transactions(spark, input_root), addresses or [])
+    else:
+        df = find_question(name)(spark, input_root)
     if name in LOADERS:
         path = f"{output_root.rstrip('/')}/{LOADERS[name]}"
         df.write.mode("append").parquet(path)
@@ -96,9 +114,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--output", required=True, help="root folder for results")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--format", choices=["parquet", "csv"], help="of transactions, blocks and contracts")
+    parser.add_argument("--no-header", action="store_true", help="CSV files start with data")
+    parser.add_argument("--address", action="append", default=[], help="for filter_address_list; can be repeated")
     args = parser.parse_args(argv)
+    if args.question == "filter_address_list" and not args.address:
+        parser.error("filter_address_list needs at least one --address")
+    if args.question in MERGES and args.format == "csv":
+        parser.error("merges replace Parquet tables; CSV exports can't be merged into")
     spark = build_session(f"ledgerlens-{args.question}", master=args.master)
-    paths = run(spark, args.question, args.input, args.output)
+    if args.format:
+        spark.conf.set(FORMAT, args.format)
+        spark.conf.set(HEADER, str(not args.no_header).lower())
+    paths = run(spark, args.question, args.input, args.output, args.address)
     print(json.dumps({"question": args.question, "written": paths}))
     return 0
 

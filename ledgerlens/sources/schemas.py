@@ -59,6 +59,26 @@ CONTRACT_FIELDS = [
     ("block_number", T.LongType()),
 ]
 
+RECEIPT_FIELDS = [
+    ("transaction_hash", T.StringType()),
+    ("block_hash", T.StringType()),
+    ("block_number", T.LongType()),
+    ("gas_used", T.LongType()),
+    ("status", T.LongType()),
+    ("contract_address", T.StringType()),
+]
+
+TRACE_FIELDS = [
+    ("transaction_hash", T.StringType()),
+    ("trace_address", T.StringType()),
+    ("block_number", T.LongType()),
+    ("call_type", T.StringType()),
+    ("from_address", T.StringType()),
+    ("to_address", T.StringType()),
+    ("value", WEI),
+    ("status", T.LongType()),
+]
+
 EXPORT_LINE_FIELDS = [
     ("file_name", T.StringType()),
     ("delivered_at", T.TimestampType()),
@@ -76,11 +96,13 @@ BLOCKS = struct(BLOCK_FIELDS)
 CONTRACTS = struct(CONTRACT_FIELDS)
 EXPORT_LINES = struct(EXPORT_LINE_FIELDS)
 
-# Table name -> schema, for the four tables of an export.
+# Table name -> schema, for the tables of an export.
 TABLES = {
     "ledger_txs": TRANSACTIONS,
     "ledger_blocks": BLOCKS,
     "ledger_contracts": CONTRACTS,
+    "ledger_receipts": struct(RECEIPT_FIELDS),
+    "ledger_traces": struct(TRACE_FIELDS),
     "export_lines": EXPORT_LINES,
 }
 

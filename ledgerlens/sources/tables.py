@@ -6,6 +6,10 @@ HDFS, or an object store such as ``s3a://bucket/prefix`` configured
 through ``spark.hadoop.fs.s3a.*``.  Declaring the schema avoids a
 footer-inference pass over thousands of files and fails fast when an
 export changes shape.
+
+Transactions, blocks and contracts can also be read from the exporter's CSV files, at
+``<root>/<table>.csv``, by the session settings ``spark.ledgerlens.format=csv`` and, for files without a
+header line, ``spark.ledgerlens.header=false``.
 """
 
 from __future__ import annotations
@@ -15,17 +19,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import configure
+from ledgerlens.sources.delivery_lines import scan_csv
 from ledgerlens.sources.schemas import TABLES
 
+FORMAT, HEADER = "spark.ledgerlens.format", "spark.ledgerlens.header"
+CSV_KINDS = {"ledger_txs": "transactions", "ledger_blocks": "blocks", "ledger_contracts": "contracts"}
+
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one ledger table under ``root`` with its declared schema."""
     configure(spark)
-    return spark.read.format(fmt).schema(TABLES[name]).load(table_path(root, name, fmt))
+    if name in CSV_KINDS and spark.conf.get(FORMAT, "parquet") == "csv":
+        return scan_csv(spark, table_path(root, name, "csv"), CSV_KINDS[name], spark.conf.get(HEADER, "true") == "true")
+    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
 def transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +50,14 @@ def contracts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ledger_contracts")
 
 
+def receipts(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "ledger_receipts")
+
+
+def traces(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "ledger_traces")
+
+
 def export_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "export_lines")
 

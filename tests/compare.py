@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("ledger_txs", "ledger_blocks", "ledger_contracts", "export_lines")
+TABLES = ("ledger_txs", "ledger_blocks", "ledger_contracts", "export_lines", "ledger_receipts", "ledger_traces")
 
 
 def duckdb_rows(root: str, sql: str):

@@ -48,6 +48,42 @@ def test_merge_in_place_is_repeatable(spark, tmp_path):
     assert first == second
 
 
+def test_merge_that_fails_leaves_the_table(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "tables")
+    for t in ("ledger_contracts", "export_lines"):
+        spark.read.parquet(f"{_root('odd')}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
+    before = spark.read.parquet(f"{root}/ledger_contracts.parquet").count()
+    real = jobs.D.upsert
+    monkeypatch.setattr(jobs.D, "upsert", lambda *a: real(*a).where(F.raise_error(F.lit("stopped")).isNull()))
+    with pytest.raises(Exception, match="stopped"):
+        jobs.run(spark, "upsert_contracts_from_deliveries", root, str(tmp_path / "out"))
+    assert spark.read.parquet(f"{root}/ledger_contracts.parquet").count() == before
+
+
+@pytest.mark.parametrize("header", [True, False])
+def test_jobs_read_csv(spark, tmp_path, header):
+    """The same answers from CSV files, with and without a header line."""
+    from ledgerlens.sources.tables import FORMAT, HEADER, transactions
+    root = str(tmp_path / "csv")
+    for table in ("ledger_txs", "ledger_contracts"):
+        rows = spark.read.parquet(f"{_root('odd')}/{table}.parquet")
+        rows = rows.withColumn("function_sighashes", F.lit("")) if "function_sighashes" in rows.columns else rows
+        rows.write.option("header", header).option("emptyValue", "").csv(f"{root}/{table}.csv")
+    args = ["--input", root, "--output", str(tmp_path / "out"), "--format", "csv"] + ["--no-header"] * (not header)
+    some = transactions(spark, _root("odd")).where("to_address <> ''").first()["to_address"]
+    expected = transactions(spark, _root("odd")).where(F.col("to_address") == some).count()
+    try:
+        assert jobs.main(["top_contracts_by_value", *args]) == 0
+        assert jobs.main(["filter_address_list", "--address", some, *args]) == 0
+    finally:
+        spark.conf.unset(FORMAT)
+        spark.conf.unset(HEADER)
+    lines = [json.loads(x) for p in glob.glob(f"{tmp_path}/out/top_contracts_by_value/*/*/part-*") for x in open(p)]
+    want = jobs.find_question("top_contracts_by_value")(spark, _root("odd")).collect()
+    assert dict(lines) == {r["address"]: int(r["total_value"]) for r in want}
+    assert spark.read.parquet(glob.glob(f"{tmp_path}/out/filter_address_list/*/result")[0]).count() == expected
+
+
 def test_command_line_job(spark, tmp_path):
     assert jobs.main(["monthly_tx_counts", "--input", _root("odd"), "--output", str(tmp_path)]) == 0
     written = glob.glob(str(tmp_path / "monthly_tx_counts" / "*" / "monthly_tx_counts" / "part-*"))

@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same
 
 PLAN_MODULES = ["monthly", "recipients", "blocks", "contracts", "quality", "addresses",
-                "deliveries"]
+                "deliveries", "receipts"]
 
 
 def _cases():
