@@ -55,12 +55,14 @@ def function_selector_usage(tx: DataFrame, contracts: DataFrame) -> DataFrame:
 def bytecode_clone_groups(contracts: DataFrame) -> DataFrame:
     """Groups of two or more contracts deploying exactly the same code."""
     c = distinct_contracts(contracts).where(F.col("bytecode").isNotNull() & (F.col("bytecode") != ""))
-    groups = c.groupBy("bytecode").agg(F.min("address").alias("group_address"),
-                                       F.count(F.lit(1)).alias("n_contracts"),
-                                       F.min("block_number").alias("first_block"))
+    # Code is long: a digest and its length stand for it in the shuffle.
+    c = c.select("address", "block_number", F.sha2("bytecode", 256).alias("code"),
+                 F.char_length("bytecode").cast("bigint").alias("code_chars"))
+    groups = c.groupBy("code", "code_chars").agg(F.min("address").alias("group_address"),
+                                                 F.count(F.lit(1)).alias("n_contracts"),
+                                                 F.min("block_number").alias("first_block"))
     return groups.where(F.col("n_contracts") >= 2).select(
-        "group_address", "n_contracts", F.char_length("bytecode").cast("bigint").alias("code_chars"),
-        "first_block")
+        "group_address", "n_contracts", "code_chars", "first_block")
 
 
 def dormant_contracts(contracts: DataFrame, tx: DataFrame) -> DataFrame:
