@@ -30,6 +30,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+#: Mixed value of every byte.
+_BYTES = mix(np.arange(256, dtype=np.uint64) + np.uint64(_ODD))
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**n modulo 2**64."""
     known = _powers[base]
@@ -39,7 +43,7 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n + 1]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of about ``most_bytes`` of text (one longer text is a piece of its own)."""
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
@@ -92,9 +96,10 @@ def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANK)
 
 
 def running(values: np.ndarray) -> np.ndarray:
-    """Sums from which ``span_hash`` gives the hash of any run of ``values``."""
+    """Sums from which ``span_hash`` and ``run_hashes`` give the hash of any run of ``values``."""
     out = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(mix(values.astype(np.uint64) + np.uint64(_ODD)) * powers(_ODD, len(values))[:-1], out=out[1:])
+    mixed = _BYTES[values] if values.dtype == np.uint8 else mix(values.astype(np.uint64) + np.uint64(_ODD))
+    np.cumsum(mixed * powers(_ODD, len(values))[:-1], out=out[1:])
     return out
 
 
@@ -104,15 +109,20 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix(spread + (np.asarray(ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)))
 
 
+def run_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """Content hashes of all runs of ``size`` values behind ``sums``, as ``span_hash`` gives them."""
+    spread = (sums[size:] - sums[:-size]) * powers(_INVERSE, len(sums))[:len(sums) - size]
+    return mix(spread + np.uint64(size * 0xD6E8FEB86659FD93 % (1 << 64)))
+
+
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
-    """For each full window of ``width`` values, the position of the lowest, the first among equals."""
+    """For each full window of ``width`` values, the position of the lowest by its upper half, the first among equals."""
     if len(values) < width:
         return np.zeros(0, np.int64)
-    best, at, size = values, np.arange(len(values)), 1
+    # The lower half of each value makes way for its position, so that one minimum finds both.
+    best, size = (values & np.uint64(0xFFFFFFFF << 32)) | np.arange(len(values), dtype=np.uint64), 1
     while size < width:  # windows double until one more, overlapping step completes them
         step = min(size, width - size)
-        take = best[step:] < best[:len(best) - step]
-        best = np.where(take, best[step:], best[:len(best) - step])
-        at = np.where(take, at[step:], at[:len(at) - step])
+        best = np.minimum(best[step:], best[:len(best) - step])
         size += step
-    return at
+    return (best & np.uint64(0xFFFFFFFF)).astype(np.int64)

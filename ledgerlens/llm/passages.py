@@ -66,8 +66,7 @@ def find_anchors(values: np.ndarray, firsts: np.ndarray, length: int, prefix: in
     if n < length:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     sums = flat_text.running(values)
-    runs = np.arange(n - prefix + 1)
-    hashes = flat_text.span_hash(sums, runs, runs + prefix)
+    hashes = flat_text.run_hashes(sums, prefix)
     anchor = flat_text.lowest(hashes, length - prefix + 1)
     text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
     starts = np.flatnonzero(text[:n - length + 1] == text[length - 1:])
@@ -137,7 +136,8 @@ def with_places(documents: DataFrame, first: DataFrame, mixed: DataFrame, kept:
     """``documents`` (doc_id, text) with the windows that ``covered_items`` takes.
 
     Windows in the ranges ``first`` (doc_id, start, windows) stay, all others are removed.  Of the ranges
-    ``mixed``, only the windows in ``kept`` (doc_id, start) stay.
+    ``mixed``, only the windows in ``kept`` (doc_id, start) stay.  The places are written before the texts are
+    read, so the files behind the three frames may then be removed.
     """
     frames = {"first": first, "mixed": mixed, "kept": kept.withColumn("windows", F.lit(1))}
     ranges = [frame.select("doc_id", "start", "windows", F.lit(i).cast("byte").alias("kind"))
@@ -145,7 +145,7 @@ def with_places(documents: DataFrame, first: DataFrame, mixed: DataFrame, kept:
     lists = [F.collect_list(F.when(F.col("kind") == i, F.struct("start", "windows"))).alias(name)
              for i, name in enumerate(frames)]
     places = ranges[0].unionByName(ranges[1]).unionByName(ranges[2]).groupBy("doc_id").agg(*lists)
-    return documents.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id", "left")
+    return documents.select(F.col("doc_id").cast("long"), "text").join(stored(places, "places"), "doc_id", "left")
 
 
 def covered_items(part: pa.RecordBatch, firsts: np.ndarray, length: int) -> np.ndarray:

@@ -81,6 +81,8 @@ def remove_repeats(documents: DataFrame, length: int = 50, prefix: int = 16, tex
     suffixes = passages.stored(passages.window_hashes(known, mixed, passages.word_items, length, depths), "suffixes")
     leaves = passages.stored(unrepeated_suffixes(suffixes), "leaves")
     placed = passages.with_places(documents, contexts.where("single").select("at.*"), mixed, leaves)
+    for used in (contexts, suffixes):
+        passages.discard(used)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in flat_text.slices(batches):

@@ -48,6 +48,11 @@ class SuffixArrays:
             rows = rows.unionByName(level)
         return rows
 
+    def discard(self) -> None:
+        """Remove the files of all arrays."""
+        for _, level in self.levels:
+            passages.discard(level)
+
 
 def byte_items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat_text.utf8(texts)
@@ -77,6 +82,7 @@ def remove_seen(documents: DataFrame, length: int = 100, prefix: int = 64, batch
     origins = passages.stored(windows.groupBy(f"depth_{length // 2}", f"depth_{length}").agg(
         F.min(F.struct("doc_id", "start")).alias("at")).select("at.*"), "origins")
     placed = passages.with_places(documents, first.select("at.*"), mixed, origins)
+    index.discard()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in flat_text.slices(batches):
