@@ -33,7 +33,8 @@ from ledgerlens.llm import flat_text
 from ledgerlens.llm.passages import discard, stored
 from ledgerlens.operators.graph import component_labels
 
-SKETCH = 64
+#: Hash classes of a sketch, and the most that one counts.  Cut counts never differ by more than whole ones.
+SKETCH, MOST = 64, 32_767
 SMALL_REGION = 16
 #: Texts from which frequent n-grams are learnt, and how many are kept; they only decide the order of n-grams.
 ORDER_TEXTS, ORDER_GRAMS = 4_000, 50_000
@@ -45,8 +46,7 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     data = flat_text.lower_ascii(data)
     starts, ends, firsts = flat_text.words(data, offsets)
     sums = flat_text.running(flat_text.span_hash(flat_text.running(data), starts, ends))
-    at = np.arange(max(0, len(starts) - size + 1))
-    hashes = flat_text.span_hash(sums, at, at + size)
+    hashes = flat_text.run_hashes(sums, size) if len(starts) >= size else np.zeros(0, np.uint64)
     for first, last in zip(firsts[:-1], firsts[1:], strict=True):
         if last - first >= size:
             yield np.unique(hashes[first:last - size + 1])
@@ -69,7 +69,9 @@ def gram_sets(documents: DataFrame, size: int) -> DataFrame:
 
 def _frequent(documents: DataFrame, size: int) -> np.ndarray:
     """Hashes of n-grams that several of a bounded number of texts share, sorted."""
-    some = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDER_TEXTS)
+    # Only ids are sorted; there are at most ORDER_TEXTS of them, so they may be broadcast.
+    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDER_TEXTS)
+    some = documents.join(F.broadcast(chosen), "doc_id", "left_semi")
     counts = gram_sets(some, size).select(F.explode("grams").alias("gram")).groupBy("gram").count()
     rows = counts.where("count > 2").orderBy(F.desc("count"), "gram").limit(ORDER_GRAMS).collect()
     return np.sort(np.array([r["gram"] for r in rows], np.int64).view(np.uint64))
@@ -91,12 +93,12 @@ def _profiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 ordered = np.concatenate([grams[~common], grams[common]])
                 first.append(ordered[:need if len(grams) else 0].view(np.int64))
                 classes = (grams >> np.uint64(7)).astype(np.int64) % SKETCH
-                sketches.append(np.bincount(classes, minlength=SKETCH).astype(np.int32))
+                sketches.append(np.bincount(classes, minlength=SKETCH).clip(max=MOST).astype(np.int16))
             yield pa.record_batch([part.column("doc_id"), pa.array(n, pa.int64()), pa.array(digests, pa.binary()),
-                                   pa.array(first, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int32()))],
+                                   pa.array(first, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int16()))],
                                   ["doc_id", "n_shingles", "digest", "first", "sketch"])
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, digest binary, first array<long>, sketch array<int>")
+    return documents.mapInArrow(run, "doc_id long, n_shingles long, digest binary, first array<long>, sketch array<smallint>")
 
 
 def _apart(a: Column, b: Column) -> Column:
@@ -114,7 +116,8 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 def _linked(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough; only their texts are read again."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written first, so that Spark knows the size of the ids when it decides whether texts must be shuffled.
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     sets = stored(gram_sets(documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "grams")
     left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("_x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("_y"))
