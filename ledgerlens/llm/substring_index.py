@@ -40,7 +40,8 @@ class SuffixArrays:
         new = anchors.groupBy("prefix", "context").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"))
         for _, level in self.levels:
             new = new.join(level.select("prefix", "context"), ["prefix", "context"], "left_anti")
-        self.levels.append((0, self._sorted(new)))
+        # Grouping has dealt the rows out by their keys already.
+        self.levels.append((0, passages.stored(new.sortWithinPartitions("prefix", "context"), "level")))
 
     def rows(self) -> DataFrame:
         rows = self.levels[0][1]
