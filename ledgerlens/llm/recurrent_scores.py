@@ -5,15 +5,16 @@ classes of 64 by rank; the model predicts the next class from its state and then
 class.  All other words fall into classes by length and script, and share their class's probability by
 their counts, so that every word has a probability, unseen ones too.
 
-Training runs in several tasks side by side: each streams through its texts with
-backpropagation cut after a few words, and their weights are averaged.  Scoring carries the state from window to
-window through a whole text, however long.
+Training reads every training text, in tasks side by side whose number grows with the texts: each streams through
+its share with backpropagation cut after a few words, and their weights are averaged.
+
+Scoring carries the state from window to window through a whole text, however long.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ TAILS = 16
 KNOWN = 1 << 16
 HIDDEN = 32
 LANES, WINDOW = 64, 20
+#: Words that one task learns from in a round.
+TRAINER_WORDS = 4_000_000
 END = np.uint64(0x5EED << 8)
 Weights = dict[str, np.ndarray]
 
@@ -151,19 +154,21 @@ def log_likelihood(w: Weights, h: np.ndarray, symbols: np.ndarray, grads: Weight
 
 def train(w: Weights, moments: Weights, stream: np.ndarray, rate: float = 0.05) -> None:
     """One pass of truncated backpropagation over a stream of texts' symbols, each text ended by symbol -1."""
-    length = len(stream) // LANES
-    lanes = stream[:length * LANES].reshape(LANES, length)
+    length = -(-len(stream) // LANES)
+    filled = np.r_[-1, stream, np.full(length * LANES - len(stream), -1)]
+    reads, goals = filled[:-1].reshape(LANES, length), filled[1:].reshape(LANES, length)
+    inside = (np.arange(length * LANES) < len(stream)).reshape(LANES, length)
     h = np.zeros((LANES, HIDDEN), np.float32)
-    for at in range(0, length - 1, WINDOW):
-        read, told = lanes[:, at:at + WINDOW], lanes[:, at + 1:at + WINDOW + 1]
-        read, kept = read[:, :told.shape[1]], []
+    for at in range(0, length, WINDOW):
+        read, kept = reads[:, at:at + WINDOW], []
         for t in range(read.shape[1]):
             before = np.where(read[:, t, None] < 0, np.float32(0), h)  # a new text starts from rest
             h, gate, new = _step(w, read[:, t], before)
             kept.append((before, gate, new, h))
         states, grads = np.concatenate([k[3] for k in kept]), {}
-        goal = told.T.ravel()
-        _, slope = log_likelihood(w, states, np.where(goal < 0, w["end"][0], goal).astype(np.int64), grads)
+        goal, real = goals[:, at:at + WINDOW].T.ravel(), inside[:, at:at + WINDOW].T.ravel()
+        goal, slope = np.where(goal < 0, w["end"][0], goal).astype(np.int64), np.zeros_like(states)
+        slope[real] = log_likelihood(w, states[real], goal[real], grads)[1]
         slope, back = slope.reshape(-1, LANES, HIDDEN), np.zeros_like(h)
         grads["state"], inputs = np.zeros_like(w["state"]), []
         for t in range(len(kept) - 1, -1, -1):
@@ -183,10 +188,21 @@ def train(w: Weights, moments: Weights, stream: np.ndarray, rate: float = 0.05)
             w[name][at_rows] -= (rate * g / np.sqrt(moments[name][at_rows] + 1e-6)).astype(np.float32)
 
 
+def average(sets: Iterable[dict], like: Weights) -> dict:
+    """One set of weights for several, each counted by the words it has ``seen``; weights are bytes, as in ``like``."""
+    seen, sums = 0, {k: np.zeros(v.size) for k, v in like.items()}
+    for one in sets:
+        seen += one["seen"]
+        for k, v in like.items():
+            sums[k] += np.frombuffer(one[k], v.dtype) * float(one["seen"])
+    return {"seen": seen} | {k: (sums[k] / max(seen, 1)).astype(v.dtype).tobytes() for k, v in like.items()}
+
+
 def fit(documents: DataFrame, vocabulary: Vocabulary, weights: Weights, trainers: int) -> Weights:
     """Train copies of ``weights`` in ``trainers`` tasks and average them by the words that each has seen.
 
-    Texts are dealt out evenly, without a key, so exactly ``trainers`` sets of weights come back.
+    Texts are dealt out evenly, without a key.  Tasks average groups of copies first, so that only about the square
+    root of ``trainers`` sets of weights meet in the driver.
     """
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
@@ -213,14 +229,17 @@ def fit(documents: DataFrame, vocabulary: Vocabulary, weights: Weights, trainers
             seen += learn()
         yield pa.record_batch([pa.array([seen]), *[pa.array([w[k].tobytes()]) for k in names]], ["seen", *names])
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one = average((row for batch in batches for row in batch.to_pylist()), shared.value[1])
+        yield pa.record_batch([pa.array([one[k]]) for k in ["seen", *names]], ["seen", *names])
+
     names = sorted(weights)
-    dealt = documents.select("text").repartition(trainers)
-    rows = dealt.mapInArrow(run, "seen long, " + ", ".join(f"`{k}` binary" for k in names)).collect()
-    total = sum(r["seen"] for r in rows)
-    if not total:
+    schema = "seen long, " + ", ".join(f"`{k}` binary" for k in names)
+    copies = documents.select("text").repartition(trainers).mapInArrow(run, schema)
+    merged = average((r.asDict() for r in copies.repartition(math.isqrt(trainers)).mapInArrow(merge, schema).collect()), weights)
+    if not merged["seen"]:
         return weights
-    return {k: sum(np.frombuffer(r[k], weights[k].dtype).reshape(weights[k].shape) * (r["seen"] / total) for r in rows)
-            .astype(weights[k].dtype) for k in names}
+    return {k: np.frombuffer(merged[k], v.dtype).reshape(v.shape) for k, v in weights.items()}
 
 
 def score_texts(w: Weights, symbols: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -248,13 +267,11 @@ def score_texts(w: Weights, symbols: np.ndarray, firsts: np.ndarray) -> np.ndarr
     return back
 
 
-def score_likelihood(documents: DataFrame, training: Column, share: int = 16, rounds: int = 2, trainers: int = 6,
-                     ) -> DataFrame:
+def score_likelihood(documents: DataFrame, training: Column, rounds: int = 2) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``documents`` (doc_id, text).
 
-    Rows for which ``training`` holds are learnt from: the counts from all of them, the recurrent weights from
-    one in ``share``, chosen by a hash of the id.  ``base_score`` is the log10 probability by smoothed counts
-    alone.  Every text has one token more than words, its end; null texts are empty.  Without any training text all
+    Counts and recurrent weights are learnt from all rows for which ``training`` holds; the weights read them
+    ``rounds`` times.  ``base_score`` is the log10 probability by smoothed counts alone.  Every text has one token more than words, its end; null texts are empty.  Without any training text all
     words are equally unknown.
     """
     texts = documents.select("doc_id", "text")
@@ -273,9 +290,8 @@ def score_likelihood(documents: DataFrame, training: Column, share: int = 16, ro
     weights = initial_weights(symbol_counts)
     end = vocabulary.look_up(np.array([END]))[0]
     weights["end"] = end.astype(np.float32)
-    some = learnt.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
     for _ in range(rounds if words else 0):
-        weights = fit(some, vocabulary, weights, trainers)
+        weights = fit(learnt, vocabulary, weights, -(-words // TRAINER_WORDS))
     weights["end"] = end.astype(np.float32)
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, weights, tails))
 
