@@ -12,7 +12,8 @@ Words are runs of a-z, 0-9 and non-ASCII characters after A-Z are lower-cased.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import flat_text
+from ledgerlens.llm.passages import stored
 
 WINDOW = 13
 BLOCK_WINDOWS = 500_000
@@ -35,6 +37,17 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, starts, ends, firsts, flat_text.running(flat_text.span_hash(flat_text.running(data), starts, ends))
 
 
+def joined(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same ranges in order, those that overlap or touch made one."""
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(end, spans[-1][1])
+        else:
+            spans.append((start, end))
+    return spans
+
+
 class Windows:
     """One block of benchmark windows: their hashes by length, and the words and items behind each hash."""
 
@@ -74,12 +87,7 @@ class Windows:
                 if self.text[int(hashes[w])] == words:
                     found[k].append((w - int(firsts[k]), w - int(firsts[k]) + size, int(hashes[w])))
         for k in range(len(texts)):
-            spans: list[tuple[int, int]] = []
-            for start, end, _ in sorted(found.get(k, ())):
-                if spans and start <= spans[-1][1]:
-                    spans[-1] = spans[-1][0], max(end, spans[-1][1])
-                else:
-                    spans.append((start, end))
+            spans = joined((start, end) for start, end, _ in found.get(k, ()))
             items = set().union(*(self.items[h] for _, _, h in found.get(k, ())))
             yield int(firsts[k + 1] - firsts[k]), spans, sorted(items)
 
@@ -106,32 +114,44 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     words, benchmark rows with a null are left out, repeated rows and null
     doc_ids are kept, and an empty benchmark hits nothing.
     """
+    blocks = list(_blocks(benchmark, BLOCK_WINDOWS))
+    if len(blocks) == 1:
+        return _scan(documents, blocks[0], window)
+    # Blocks meet by row, since ids may repeat or be missing.
+    rows = stored(documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "rows")
+    keyed = rows.select(F.col("row").alias("doc_id"), "text")
+    found = reduce(DataFrame.unionByName, [_scan(keyed, block, window) for block in blocks])
+    met = found.groupBy(F.col("doc_id").alias("row")).agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+
+    def join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            spans = [joined((s["start"], s["end"]) for s in ranges) for ranges in part.column("spans").to_pylist()]
+            yield pa.record_batch([part.column("row"), part.column("n_words"), _spans(spans), part.column("items")],
+                                  ["row", "n_words", "spans", "items"])
+
+    return rows.select("row", "doc_id").join(met.mapInArrow(join_spans, f"row long, {HITS}"), "row").drop("row")
+
+
+def _spans(spans: Iterable[list[tuple[int, int]]]) -> pa.Array:
+    return pa.array([[{"start": a, "end": b} for a, b in s] for s in spans],
+                    pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+
+def _scan(documents: DataFrame, block: list[tuple[str, str]], window: int) -> DataFrame:
+    """What ``find_benchmark`` returns, for one block of the benchmark."""
     names, kind = ["doc_id", "n_words", "spans", "items"], documents.schema["doc_id"].dataType.simpleString()
-    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-
-    def scan(block: list[tuple[str, str]]) -> DataFrame:
-        shared = documents.sparkSession.sparkContext.broadcast(block)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            windows = Windows(shared.value, window)
-            for part in flat_text.slices(batches):
-                n, spans, items = zip(*windows.hits(part.column("text")), strict=True)
-                spans = [[{"start": a, "end": b} for a, b in s] for s in spans]
-                yield pa.record_batch([part.column("doc_id"), pa.array(n, pa.int64()), pa.array(spans, span),
-                                       pa.array(items, pa.list_(pa.string()))], names)
-
-        return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {HITS}")
-
-    scans = [scan(block) for block in _blocks(benchmark, BLOCK_WINDOWS)]
-    if len(scans) == 1:
-        return scans[0]
-    found = scans[0]
-    for more in scans[1:]:
-        found = found.unionByName(more)
-    # Blocks meet by document: the covered ranges of all of them, not yet joined where they overlap.
-    return found.groupBy("doc_id", "n_words").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    shared = documents.sparkSession.sparkContext.broadcast(block)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = Windows(shared.value, window)
+        for part in flat_text.slices(batches):
+            n, spans, items = zip(*windows.hits(part.column("text")), strict=True)
+            yield pa.record_batch([part.column("doc_id"), pa.array(n, pa.int64()), _spans(spans),
+                                   pa.array(items, pa.list_(pa.string()))], names)
+
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {HITS}")
 
 
 def covered(spans: str) -> F.Column:
