@@ -5,16 +5,17 @@ texts all lie at distance 1 from each other, where pivots tell nothing.  The
 join therefore goes down in steps, none of which can lose a link:
 
 1. Texts with equal n-gram sets become one.
-2. Regions: of two linked texts, the first few n-grams in any common order (a
-   tenth of each set at a threshold of 0.9) must meet.  A region holds the texts that have one such
-   n-gram among their first; rare n-grams are put first, so most regions stay empty.
-3. Small regions are joined directly.  In a large region the text most like the others
-   is the pivot.  Texts linked to it are connected through it.  The others fall into
-   Voronoi-like rings by size and by their distance to the pivot, and a ring meets only those
-   neighbours that the triangle inequality allows.
-4. Every remaining pair is checked on the whole sets.
-
-Steps 3's distances are taken between sketches: how many n-grams fall into each of 64
+2. Regions: n-grams are dealt out to classes by their hash, a few more classes than linked texts can have
+   differences.  So linked texts agree on all n-grams of some class, and that class with its content names a
+   region which both are in.  Passages that many texts share don't bring them together, since each class also
+   draws on the rest of a text.
+3. In each region the text that meets most others is the pivot, and all others are compared with it.  Those linked to it
+   are connected through it and need no links between them.  If others remain, they fall into rings around
+   the pivot.  A text also visits the next ring if, by the triangle inequality, a text linked to it
+   may be there.  Every ring is a smaller region with a new pivot, until few texts are left to be compared directly.
+4. Each comparison that sizes and sketches don't rule out is made on the whole sets.
+
+Distances to pivots are taken between sketches: how many n-grams fall into each of 64
 hash classes.  The summed difference of two sketches is a metric too, and never exceeds the
 number of n-grams that only one text has.
 """
@@ -35,9 +36,8 @@ from ledgerlens.operators.graph import component_labels
 
 #: Hash classes of a sketch, and the most that one counts.  Cut counts never differ by more than whole ones.
 SKETCH, MOST = 64, 32_767
-SMALL_REGION = 16
-#: Texts from which frequent n-grams are learnt, and how many are kept; they only decide the order of n-grams.
-ORDER_TEXTS, ORDER_GRAMS = 4_000, 50_000
+#: Regions of so many texts are compared directly, and so are larger ones after so many divisions.
+SMALL_REGION, DIVISIONS = 16, 8
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -67,38 +67,66 @@ def gram_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, grams array<long>")
 
 
-def _frequent(documents: DataFrame, size: int) -> np.ndarray:
-    """Hashes of n-grams that several of a bounded number of texts share, sorted."""
-    # Only ids are sorted; there are at most ORDER_TEXTS of them, so they may be broadcast.
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDER_TEXTS)
-    some = documents.join(F.broadcast(chosen), "doc_id", "left_semi")
-    counts = gram_sets(some, size).select(F.explode("grams").alias("gram")).groupBy("gram").count()
-    rows = counts.where("count > 2").orderBy(F.desc("count"), "gram").limit(ORDER_GRAMS).collect()
-    return np.sort(np.array([r["gram"] for r in rows], np.int64).view(np.uint64))
+def _differences(n: np.ndarray, percent: int) -> np.ndarray:
+    """The most n-grams by which a set of ``n`` can differ from a linked one that isn't smaller."""
+    return n * (100 - percent) // percent
+
+
+def _classes(differences: np.ndarray) -> np.ndarray:
+    """How many classes to use for so many differences: more than those, with a margin for classes that stay empty.
+
+    There are only two numbers of classes for each power of two, so that texts of similar sizes mostly use the same.
+    """
+    least = (differences + 1) * 1.05 + 3
+    power = 2 ** np.ceil(np.log2(least)).astype(np.int64)
+    return np.where(power * 3 // 4 >= least, power * 3 // 4, power)
+
+
+def region_names(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the regions of all ``sets`` (sorted hashes) back to back, and how many each set has."""
+    n = np.array([len(s) for s in sets], np.int64)
+    grams, owner = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(n)), n)
+    sums, upper = flat_text.running(grams), (grams >> np.uint64(32)).astype(np.int64)
+    # The smaller of two linked texts decides the classes, so a text uses all from those of the smallest it can be linked to.
+    most_classes, classes = _classes(_differences(n, percent)), _classes(_differences(-(-percent * n // 100), percent))
+    names, owners = [], []
+    while True:
+        used = (n > 0) & (classes <= most_classes)
+        place = np.flatnonzero(used[owner])
+        if not len(place):
+            break
+        of, which = owner[place], upper[place] * classes[owner[place]] >> 32
+        first = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (which[1:] != which[:-1])])
+        starts, ends = place[first], place[np.r_[first[1:], len(place)] - 1] + 1
+        salt = flat_text.mix(classes.astype(np.uint64))
+        names.append(flat_text.span_hash(sums, starts, ends) ^ salt[of[first]])
+        owners.append(of[first])
+        # With too few classes in use, all of them may differ.  Such texts share one of their first n-grams instead.
+        most = np.minimum(_differences(n, percent), ((classes - 3) / 1.05).astype(np.int64) - 1)
+        for i in np.flatnonzero(used & (np.bincount(of[first], minlength=len(n)) <= most)):
+            names.append(flat_text.mix(sets[i][:n[i] - -(-percent * n[i] // 100) + 1]) ^ salt[i])
+            owners.append(np.full(len(names[-1]), i))
+        classes = np.where(classes & (classes - 1), classes * 4 // 3, classes * 3 // 2)
+    owners = np.concatenate([*owners, np.zeros(0, np.int64)])
+    order = np.argsort(owners, kind="stable")
+    return np.concatenate([*names, np.zeros(0, np.uint64)])[order], np.bincount(owners, minlength=len(n))
 
 
 def _profiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, first, sketch) of each text; ``first`` are the n-grams that name its regions."""
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents, size))
+    """(doc_id, n_shingles, digest, regions, sketch) of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late = frequent.value
         for part in flat_text.slices(batches):
-            n, digests, first, sketches = [], [], [], []
-            for grams in _sets(part.column("text"), size):
-                n.append(len(grams))
-                digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                need = len(grams) - -(-percent * len(grams) // 100) + 1
-                common = np.isin(grams, late, assume_unique=True) if len(late) else np.zeros(len(grams), bool)
-                ordered = np.concatenate([grams[~common], grams[common]])
-                first.append(ordered[:need if len(grams) else 0].view(np.int64))
-                classes = (grams >> np.uint64(7)).astype(np.int64) % SKETCH
-                sketches.append(np.bincount(classes, minlength=SKETCH).clip(max=MOST).astype(np.int16))
-            yield pa.record_batch([part.column("doc_id"), pa.array(n, pa.int64()), pa.array(digests, pa.binary()),
-                                   pa.array(first, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int16()))],
-                                  ["doc_id", "n_shingles", "digest", "first", "sketch"])
-
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, digest binary, first array<long>, sketch array<smallint>")
+            sets = list(_sets(part.column("text"), size))
+            names, counts = region_names(sets, percent)
+            regions = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]).astype(np.int32)), pa.array(names.view(np.int64)))
+            digests = [hashlib.blake2b(grams.tobytes(), digest_size=16).digest() for grams in sets]
+            sketches = [np.bincount((grams >> np.uint64(7)).astype(np.int64) % SKETCH, minlength=SKETCH).clip(max=MOST) for grams in sets]
+            yield pa.record_batch([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), regions,
+                                   pa.array([s.astype(np.int16) for s in sketches], pa.list_(pa.int16()))],
+                                  ["doc_id", "n_shingles", "digest", "regions", "sketch"])
+
+    return documents.mapInArrow(run, "doc_id long, n_shingles long, digest binary, regions array<long>, sketch array<smallint>")
 
 
 def _apart(a: Column, b: Column) -> Column:
@@ -108,77 +136,92 @@ def _apart(a: Column, b: Column) -> Column:
 
 def _may_link(a: str, b: str, percent: int) -> Column:
     """What sizes and sketches say: false only if two texts can't be linked."""
-    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return _near(F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"), _apart(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")), percent)
+
+
+def _near(n: Column, m: Column, apart: Column, percent: int) -> Column:
+    """``_may_link`` for sets of ``n`` and ``m`` whose sketches are ``apart``."""
     # |x ^ y| <= (100 - p) / (100 + p) * (|x| + |y|) is the threshold, written for the symmetric difference.
-    return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
-            & ((100 + percent) * _apart(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")) <= (100 - percent) * (n + m)))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough; only their texts are read again."""
-    # Written first, so that Spark knows the size of the ids when it decides whether texts must be shuffled.
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-    sets = stored(gram_sets(documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "grams")
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` (a, b) whose whole sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("_x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("_y"))
     both = F.size(F.array_intersect("_x", "_y"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (stored(pairs.distinct(), "pairs").join(left, "a").join(right, "b")
             .where(100 * both >= percent * (F.size("_x") + F.size("_y") - both)).select("a", "b"))
 
 
-def links(documents: DataFrame, profiles: DataFrame, size: int, percent: int) -> DataFrame:
-    """(src, dst): links that connect all texts which links of the full join connect.
+def _members(profiles: DataFrame) -> DataFrame:
+    """(cell, doc_id, n_shingles, sketch, meets): texts with different sets by region, for regions that several are in.
 
-    Both texts of a link are the lowest ids of their sets.
+    Of regions with the same texts, one is kept.  ``meets`` counts the regions of a text.
     """
-    kept = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    kept = stored(kept.select("doc_id").join(profiles.drop("digest"), "doc_id"), "sets")
-    placed = stored(kept.select("doc_id", F.explode("first").alias("region")), "regions")
-    shared = stored(placed.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shared")
-    met = placed.join(shared, "region")
+    first = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    kept = stored(first.join(profiles.drop("digest"), "doc_id"), "sets")
+    placed = kept.select("doc_id", F.explode("regions").alias("cell"))
+    # Two hashes of its texts stand for a region's content.
+    content = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"_x{i}") for i in range(2)]
+    shared = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"), *content).where("_n > 1")
+    shared = stored(shared.groupBy("_n", "_x0", "_x1").agg(F.min("cell").alias("cell")).select("cell"), "shared")
+    met = stored(placed.join(shared, "cell"), "met")
     central = met.groupBy("doc_id").agg(F.count(F.lit(1)).alias("meets"))
-    members = stored(met.join(kept.drop("first").join(central, "doc_id"), "doc_id"), "members")
-    for used in (kept, placed, shared):
+    members = stored(met.join(kept.drop("regions").join(central, "doc_id"), "doc_id"), "members")
+    for used in (kept, shared, met):
         discard(used)
+    return members
+
 
-    small = members.where(F.col("members") <= SMALL_REGION)
-    pairs = (small.alias("a").join(small.alias("b"), F.col("a.region") == F.col("b.region"))
-             .where((F.col("a.doc_id") < F.col("b.doc_id")) & _may_link("a", "b", percent))
-             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
-    large = members.where(F.col("members") > SMALL_REGION)
-    pivots = large.groupBy("region").agg(F.max(F.struct("meets", (-F.col("doc_id")).alias("back"), "doc_id", "sketch",
-                                                        "n_shingles")).alias("p"))
-    pivots = stored(pivots.select("region", "p.doc_id", "p.sketch", "p.n_shingles"), "pivots")
-    around = large.alias("a").join(pivots.alias("p"), F.col("a.region") == F.col("p.region"))
-    to_pivot = (around.where((F.col("a.doc_id") != F.col("p.doc_id")) & _may_link("a", "p", percent))
-                .select(F.col("a.doc_id").alias("a"), F.col("p.doc_id").alias("b")).distinct())
-    near = stored(pairs.unionByName(to_pivot).distinct(), "near")
-    first = stored(_linked(near, documents, size, percent), "links")
-
-    # Texts of one region that are linked to its pivot need no further link between them.
-    ring = F.floor(F.log("a.n_shingles") / F.log(F.lit(100 / percent))).cast("int")
-    # No linked texts of a ring and the next one are further apart than this.
-    reach = F.pow(F.lit(100 / percent), ring + 2) * 2 * (100 - percent) / (100 + percent)
-    linked = first.select("a", F.col("b").alias("_pivot"), F.lit(True).alias("inner"))
-    rings = stored(around.select("a.region", F.col("a.doc_id").alias("a"), F.col("p.doc_id").alias("_pivot"),
-                                  "a.n_shingles", "a.sketch", ring.alias("size_ring"),
-                                  _apart(F.col("a.sketch"), F.col("p.sketch")).alias("apart"), reach.alias("reach"))
-                    .join(linked, ["a", "_pivot"], "left")
-                    .withColumn("inner", F.coalesce("inner", F.col("a") == F.col("_pivot"))), "rings")
-    cell = F.floor(F.col("apart") / F.col("reach"))
-    here = rings.withColumn("cell", cell).withColumn("ring", F.col("size_ring"))
-    # A text visits its own ring and the one for the next smaller size, there measured by that ring's reach.
-    visits = (rings.withColumn("ring", F.explode(F.array(F.col("size_ring"), F.col("size_ring") - 1)))
-              .withColumn("reach", F.when(F.col("ring") == F.col("size_ring"), F.col("reach"))
-                          .otherwise(F.col("reach") * percent / 100))
-              .withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1))))
-    x, y = here.alias("x"), visits.alias("y")
-    rest = (x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.ring") == F.col("y.ring"))
-                   & (F.col("x.cell") == F.col("y.cell")) & ~(F.col("x.inner") & F.col("y.inner"))
-                   & (F.col("x.a") != F.col("y.a")) & _may_link("x", "y", percent))
-            .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct())
-    found = first.unionByName(_linked(stored(rest, "rest"), documents, size, percent))
-    return found.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+def links(documents: DataFrame, profiles: DataFrame, size: int, percent: int) -> DataFrame:
+    """(src, dst): links that connect all texts which links of the full join connect.
+
+    Both texts of a link are the lowest ids of their sets.
+    """
+    # What two texts have behind them: bits for being linked to one pivot, or visiting one ring from another.
+    cells = _members(profiles).withColumn("done", F.lit(0).cast("long"))
+    wanted = stored(cells.select("doc_id").distinct(), "wanted")
+    sets = stored(gram_sets(documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "grams")
+    found = []
+    for division in range(DIVISIONS + 1):
+        fresh = F.struct(F.col("done") == 0, "meets", -F.col("doc_id"))
+        pivot = F.max_by(F.struct("doc_id", "n_shingles", "sketch"), fresh).alias("p")
+        live = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("texts"), F.max("n_shingles").alias("longest"),
+                                         F.bit_and("done").alias("_done"), pivot).where("texts > 1 and _done = 0").drop("_done")
+        live = stored(live, "live")
+        if live.isEmpty():
+            break
+        direct = (F.col("texts") <= SMALL_REGION if division else F.lit(False)) | F.lit(division == DIVISIONS)
+        few = cells.join(live.where(direct).select("cell"), "cell")
+        pairs = (few.alias("x").join(few.alias("y"), F.col("x.cell") == F.col("y.cell"))
+                 .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.done").bitwiseAND(F.col("y.done")) == 0)
+                        & _may_link("x", "y", percent)).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+        around = cells.join(live.where(~direct), "cell").where(F.col("doc_id") != F.col("p.doc_id"))
+        around = stored(around.withColumn("apart", _apart(F.col("sketch"), F.col("p.sketch"))), "around")
+        may = _near(F.col("n_shingles"), F.col("p.n_shingles"), F.col("apart"), percent)
+        to_pivot = around.where(may).select(F.col("doc_id").alias("a"), F.col("p.doc_id").alias("b"))
+        new = stored(_linked(pairs.unionByName(to_pivot), sets, percent), "links")
+        found.append(new)
+
+        linked = new.select(F.col("a").alias("doc_id"), F.col("b").alias("_pivot"), F.lit(1 << 2 * division).cast("long").alias("_linked"))
+        # No linked texts of a region are further apart than this.
+        reach = F.col("longest") * 2 * (100 - percent) / (100 + percent)
+        ring = F.floor(F.col("apart") / (2 * reach + 1))
+        visits = F.col("apart") + reach >= (ring + 1) * (2 * reach + 1)
+        here, there = F.struct(ring.alias("ring"), F.lit(0).cast("long").alias("bit")), F.struct(
+            (ring + 1).alias("ring"), F.lit(2 << 2 * division).cast("long").alias("bit"))
+        cells = stored(
+            around.withColumn("_pivot", F.col("p.doc_id")).join(linked, ["doc_id", "_pivot"], "left")
+            .withColumn("to", F.explode(F.when(visits, F.array(here, there)).otherwise(F.array(here))))
+            .select(F.xxhash64("cell", "to.ring").alias("cell"), "doc_id", "n_shingles", "sketch", "meets",
+                    F.col("done").bitwiseOR(F.coalesce("_linked", F.lit(0))).bitwiseOR(F.col("to.bit")).alias("done")), "cells")
+        discard(around)
+    discard(sets)
+    links = found[0] if found else wanted.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where("false")
+    for more in found[1:]:
+        links = links.unionByName(more)
+    return links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
