@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import (label_to_month_start, month_index, month_label,
                                        month_start, utc_day, valid_ts)
+from ledgerlens.operators.percentiles import exact_percentiles
 
 WEI = "decimal(38,0)"
 
@@ -188,22 +189,15 @@ def max_fee_spend(tx: DataFrame) -> DataFrame:
 def gas_price_percentiles(tx: DataFrame, percents=(50, 90, 99)) -> DataFrame:
     """Exact nearest-rank percentiles of gas price per month.
 
-    Rows are first folded to (month, price, count) - prices repeat heavily
-    - and only those distinct prices are ordered within a month, so no
-    month's rows are ever gathered in one place.
+    Rows are first folded to (month, price, count), as prices repeat heavily, and only prices in
+    the ranges that hold a percentile are put in order.
     """
     rows = with_month(tx.where(F.col("gas_price").isNotNull()))
-    per_price = rows.groupBy("month", "gas_price").agg(F.count(F.lit(1)).alias("_c"))
-    w_month = Window.partitionBy("month")
-    w_cum = w_month.orderBy("gas_price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (per_price.withColumn("_cum", F.sum("_c").over(w_cum))
-              .withColumn("_n", F.sum("_c").over(w_month)))
-    aggs = [F.first("_n").alias("n_tx"), F.min("gas_price").alias("min_gas_price")]
-    for p in percents:
-        reached = F.col("_cum") * 100 >= F.col("_n") * p
-        aggs.append(F.min(F.when(reached, F.col("gas_price"))).alias(f"p{p}"))
-    aggs.append(F.max("gas_price").alias("max_gas_price"))
-    return ranked.groupBy("month").agg(*aggs)
+    per_price = rows.groupBy("month", "gas_price").agg(F.count(F.lit(1)).alias("n"))
+    limits = per_price.groupBy("month").agg(F.sum("n").alias("n_tx"), F.min("gas_price").alias("min_gas_price"),
+                                            F.max("gas_price").alias("max_gas_price"))
+    found = limits.join(exact_percentiles(per_price, ["month"], "gas_price", "n", tuple(percents)), "month")
+    return found.select("month", "n_tx", "min_gas_price", *[f"p{p}" for p in percents], "max_gas_price")
 
 
 def gas_price_outliers(tx: DataFrame, sigmas: float = 3.0) -> DataFrame:

@@ -4,15 +4,16 @@
         --input s3a://bucket/ledger --output s3a://bucket/results
 
 (or ``python -m ledgerlens.plans.jobs ...`` for a local run).  ``--format csv`` reads the exporter's CSV files
-instead, and ``filter_address_list`` with ``--address`` saves the transactions sent to given addresses.  Iterative
+instead.  ``filter_address_list`` and ``address_statements`` take ``--address``.  Iterative
 questions and in-place merges need ``spark.checkpoint.dir`` on shared
 storage when run on a cluster.  Tables are
 read from ``<input>/<table>.parquet`` with declared schemas.  Keyed
 results are saved as JSON ``[key, value]`` lines under
 ``<output>/<job>/<UTC run time>/<name>``; other results as Parquet under
 ``<output>/<job>/<UTC run time>/result``.  Loaders append to
-``<output>/<kind>``; merges replace the table they merged into and keep the
-version before as ``<table>-before-<UTC run time>.parquet``.
+``<output>/<kind>``; merges write a new version of the table they merge into, under ``<input>/<table>.versions``,
+which all jobs then read; earlier versions and the original stay.  ``publish_clean_transactions`` writes versions under
+``<output>/publish_clean_transactions`` in the same way.
 """
 
 from __future__ import annotations
@@ -22,14 +23,18 @@ import json
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import deliveries as D
 from ledgerlens.plans import (addresses, advanced, blocks, contracts, deliveries, monthly, quality, receipts,
                               recipients)
+from ledgerlens.operators.publishing import publish
 from ledgerlens.operators.recipients import filter_address_list
+from ledgerlens.plans.report import ANSWERS, csv_answers
 from ledgerlens.session import build_session, configure
 from ledgerlens.sinks import run_stamp, write_json_result, write_table
-from ledgerlens.sources.tables import FORMAT, HEADER, export_lines, read_table, table_path, transactions
+from ledgerlens.sources.tables import FORMAT, HEADER, export_lines, read_table, transactions, versions_path
+from ledgerlens.sources.versions import finish, new_version
 
 # Questions saved as JSON [key, value] lines: name -> list of (result name, key, value).
 JSON_RESULTS = {
@@ -61,30 +66,25 @@ def find_question(name: str):
     raise SystemExit(f"unknown question: {name}")
 
 
-def merge_in_place(spark: SparkSession, root: str, table: str, kind: str, stamp: str) -> str:
-    """Merge deliveries into ``<root>/<table>.parquet``.
+def merge(spark: SparkSession, root: str, table: str, kind: str) -> str:
+    """Merge deliveries into a ledger table under ``root``, as a new version that readers get once it is complete.
 
-    The merged table is written whole beside the old one, and only then do the two change names.
-    A run that stops before leaves the table as it was; one that stops between the two renames leaves
-    the old and the new version complete beside each other.  Re-running with the same deliveries gives the same table.
+    Re-running with the same deliveries gives the same table.
     """
-    path = table_path(root, table)
-    new, old = table_path(root, f"{table}-merged-{stamp}"), table_path(root, f"{table}-before-{stamp}")
-    D.upsert(read_table(spark, root, table), export_lines(spark, root), kind).write.parquet(new)
-    _rename(spark, path, old)
-    try:
-        _rename(spark, new, path)
-    except Exception:
-        _rename(spark, old, path)
-        raise
-    return path
+    version = new_version(versions_path(root, table))
+    D.upsert(read_table(spark, root, table), export_lines(spark, root), kind).write.parquet(version)
+    finish(spark, version)
+    return version
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    to_path = spark._jvm.org.apache.hadoop.fs.Path
-    files = to_path(source).getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(to_path(target)) or not files.rename(to_path(source), to_path(target)):
-        raise OSError(f"can't rename {source} to {target}")
+def save_answers(spark: SparkSession, root: str, output_root: str, name: str, stamp: str) -> list[str]:
+    """Save every measure of the report's answers as JSON lines; a mean over everything has the key 'all'."""
+    paths = []
+    for question, answer in csv_answers(spark, root).items():
+        key = F.col(ANSWERS[question]) if ANSWERS[question] else F.lit("all")
+        paths += [write_json_result(answer, output_root, name, f"{question}-{measure}", key, measure, stamp)
+                  for measure in answer.columns if measure != ANSWERS[question]]
+    return paths
 
 
 def run(spark: SparkSession, name: str, input_root: str, output_root: str,
@@ -93,7 +93,13 @@ def run(spark: SparkSession, name: str, input_root: str, output_root: str,
     stamp = run_stamp()
     if name in MERGES:
         table, kind = MERGES[name]
-        return [merge_in_place(spark, input_root, table, kind, stamp)]
+        return [merge(spark, input_root, table, kind)]
+    if name == "csv_export_report":
+        return save_answers(spark, input_root, output_root, name, stamp)
+    if name == "publish_clean_transactions":
+        return [publish(deliveries.clean_transactions(spark, input_root), f"{output_root.rstrip('/')}/{name}")]
+    if name == "address_statements" and addresses:
+        return [write_table(receipts.statements_of(spark, input_root, addresses), f"{output_root.rstrip('/')}/{name}/{stamp}/result")]
     if name == "filter_address_list":
         df = filter_address_list(transactions(spark, input_root), addresses or [])
     else:
@@ -116,7 +122,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--format", choices=["parquet", "csv"], help="of transactions, blocks and contracts")
     parser.add_argument("--no-header", action="store_true", help="CSV files start with data")
-    parser.add_argument("--address", action="append", default=[], help="for filter_address_list; can be repeated")
+    parser.add_argument("--address", action="append", default=[], help="for filter_address_list and address_statements; can be repeated")
     args = parser.parse_args(argv)
     if args.question == "filter_address_list" and not args.address:
         parser.error("filter_address_list needs at least one --address")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.session import configure
 from ledgerlens.sources.delivery_lines import scan_csv
 from ledgerlens.sources.schemas import TABLES
+from ledgerlens.sources.versions import current_version
 
 FORMAT, HEADER = "spark.ledgerlens.format", "spark.ledgerlens.header"
 CSV_KINDS = {"ledger_txs": "transactions", "ledger_blocks": "blocks", "ledger_contracts": "contracts"}
@@ -30,12 +31,18 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
+def versions_path(root: str, name: str) -> str:
+    """Where versions of a table lie that merges have written."""
+    return f"{root.rstrip('/')}/{name}.versions"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one ledger table under ``root`` with its declared schema."""
+    """Read one ledger table under ``root`` with its declared schema: its last merged version if there is one."""
     configure(spark)
     if name in CSV_KINDS and spark.conf.get(FORMAT, "parquet") == "csv":
         return scan_csv(spark, table_path(root, name, "csv"), CSV_KINDS[name], spark.conf.get(HEADER, "true") == "true")
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    merged = current_version(spark, versions_path(root, name)) if name in CSV_KINDS else None
+    return spark.read.schema(TABLES[name]).parquet(merged or table_path(root, name))
 
 
 def transactions(spark: SparkSession, root: str) -> DataFrame:

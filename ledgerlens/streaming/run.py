@@ -5,7 +5,8 @@
 
 Jobs: ``load_deliveries`` (typed tables and quarantine from delivery
 files), ``late_transactions`` (late delivered lines), ``monthly_counts``
-and ``value_by_recipient`` (running aggregates over transaction files).
+and ``value_by_recipient`` (running aggregates over transaction files), and ``transaction_outcomes``
+(transactions matched with receipts, from ``<source>/ledger_txs`` and ``<source>/ledger_receipts``).
 Each run resumes from ``--checkpoint``; schedule it as often as files
 arrive, or loop it.  ``--rocksdb-state`` keeps aggregation state in
 RocksDB on executor disks (checkpointed incrementally) instead of on the
@@ -20,7 +21,7 @@ import argparse
 import sys
 
 from ledgerlens.session import build_session
-from ledgerlens.streaming import aggregates, deliveries
+from ledgerlens.streaming import aggregates, deliveries, outcomes
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,6 +30,7 @@ JOBS = {
     "late_transactions": deliveries.stream_late_transactions,
     "monthly_counts": aggregates.stream_monthly_counts,
     "value_by_recipient": aggregates.stream_value_by_recipient,
+    "transaction_outcomes": outcomes.stream_transaction_outcomes,
 }
 
 
