@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.passages import stored
+
 BITS = 64
 _HALVES = 0x0000000100000001
 WORD_BREAK = "[ \t-\r]+"
@@ -24,7 +26,8 @@ WORD_BREAK = "[ \t-\r]+"
 def with_fingerprints(texts: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
     """One row for each of the ``keys``, with the fingerprint (long) of each text column in ``columns`` under its new name.
 
-    Null texts and texts without words have fingerprint 0.  Equal rows are returned once.
+    Null texts and texts without words have fingerprint 0.  Rows with equal keys must have equal texts, and are returned once;
+    without an id among the keys, add one first if each row shall come back.
     """
     kinds = F.array(*[F.struct(F.lit(i).alias("part"), F.coalesce(F.col(c), F.lit("")).alias("text"))
                       for i, c in enumerate(columns)])
@@ -75,42 +78,15 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3,
             .select("query", "found", apart.alias("distance")).distinct())
 
 
-def with_next(texts: DataFrame, ranges: int) -> DataFrame:
-    """Adds ``next_id`` and ``next_text``: those of the next lower doc_id, and after the last those of the first.
+def near_documents(prints: DataFrame, chosen: Column, radius: int = 3) -> DataFrame:
+    """(fingerprint, near): for the fingerprints of ``chosen`` rows, how many other rows lie within ``radius`` bits.
 
-    Rows are dealt out by ``ranges`` of ids, and the first row of a range also visits the range before it.
+    ``prints`` has one row for each text with its ``fingerprint``.  Texts with equal fingerprints are counted first,
+    so copies are never paired with each other.
     """
-    cuts = texts.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10_000)).first()[0]
-    cuts = F.array(*[F.lit(c).cast("long") for c in sorted(set(cuts or []))]).cast("array<long>")
-    placed = texts.withColumn("_range", F.size(F.filter(cuts, lambda c: F.col("doc_id") > c)))
-    tops = sorted((r["_range"], r["top"]) for r in placed.where("doc_id is not null").groupBy("_range").agg(F.max("doc_id").alias("top")).collect())
-    visits = [(tops[i][1], tops[i + 1][0]) for i in range(len(tops) - 1)]
-    if tops:
-        visits.append((tops[-1][1], tops[0][0]))  # the highest id follows the lowest
-    to = F.element_at(F.map_from_arrays(F.array(*[F.lit(top).cast("long") for top, _ in visits]),
-                                        F.array(*[F.lit(where) for _, where in visits])),
-                      F.col("doc_id")) if visits else F.lit(None).cast("int")
-    own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("guest"))
-    guest = F.when(to.isNotNull(), F.array(own, F.struct(to.alias("range"), F.lit(True).alias("guest"))))
-    dealt = placed.withColumn("_at", F.explode(F.coalesce(guest, F.array(own))))
-    order = Window.partitionBy("_at.range").orderBy("_at.guest", F.desc("doc_id"), "text")
-    return (dealt.withColumn("next_id", F.lead("doc_id").over(order)).withColumn("next_text", F.lead("text").over(order))
-            .where(~F.col("_at.guest")).drop("_range", "_at"))
-
-
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """How far fingerprints tell an edited document, half of which comes from the next one, from an unrelated one."""
-    texts = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(texts, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.left("text", n - half), F.left("next_text", half))
-    rows = pairs.select("doc_id", n.cast("long").alias("n_chars"), "next_id", "text", edited.alias("edited"))
-    keyed = rows.withColumn("edited_sha256", F.sha2("edited", 256))
-    prints = with_fingerprints(keyed, ["doc_id", "next_id", "n_chars", "edited_sha256"],
-                               {"text": "print", "edited": "edited_print"})
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("print").alias("next_print"))
-    joined = prints.join(following, "next_id", "left")
-    return joined.select("doc_id", "n_chars", "edited_sha256", F.lpad(F.hex("print"), 16, "0").alias("fingerprint"),
-                         F.lpad(F.hex("edited_print"), 16, "0").alias("edited_fingerprint"),
-                         likeness("print", "edited_print").alias("near_edited"),
-                         likeness("print", "next_print").alias("near_next"))
+    counts = stored(prints.where("fingerprint is not null").groupBy("fingerprint").agg(
+        F.count(F.lit(1)).alias("texts"), F.max(chosen).alias("chosen")), "fingerprints")
+    queries = counts.where("chosen")
+    pairs = within_radius(queries, counts, radius).join(counts.select(F.col("fingerprint").alias("found"), "texts"), "found")
+    others = pairs.groupBy(F.col("query").alias("fingerprint")).agg(F.sum("texts").alias("_others"))
+    return queries.join(others, "fingerprint", "left").select("fingerprint", (F.col("texts") - 1 + F.coalesce("_others", F.lit(0))).alias("near"))

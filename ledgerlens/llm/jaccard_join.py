@@ -12,7 +12,7 @@ join therefore goes down in steps, none of which can lose a link:
 3. In each region the text that meets most others is the pivot, and all others are compared with it.  Those linked to it
    are connected through it and need no links between them.  If others remain, they fall into rings around
    the pivot.  A text also visits the next ring if, by the triangle inequality, a text linked to it
-   may be there.  Every ring is a smaller region with a new pivot, until few texts are left to be compared directly.
+   may be there.  Every ring is a smaller region with a new pivot, until few enough texts are left to be compared directly.
 4. Each comparison that sizes and sketches don't rule out is made on the whole sets.
 
 Distances to pivots are taken between sketches: how many n-grams fall into each of 64
@@ -36,8 +36,10 @@ from ledgerlens.operators.graph import component_labels
 
 #: Hash classes of a sketch, and the most that one counts.  Cut counts never differ by more than whole ones.
 SKETCH, MOST = 64, 32_767
-#: Regions of so many texts are compared directly, and so are larger ones after so many divisions.
-SMALL_REGION, DIVISIONS = 16, 8
+#: Regions of so many texts are compared in one piece; larger ones are divided so many times at most, and then compared in pieces.
+SMALL_REGION, DIVISIONS = 1024, 8
+#: Texts of small regions that one task looks at together.
+TOGETHER = 20_000
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -134,17 +136,53 @@ def _apart(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0), lambda s, d: s + d)
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """What sizes and sketches say: false only if two texts can't be linked."""
-    return _near(F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"), _apart(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")), percent)
-
-
 def _near(n: Column, m: Column, apart: Column, percent: int) -> Column:
-    """``_may_link`` for sets of ``n`` and ``m`` whose sketches are ``apart``."""
+    """What sizes and sketches say about sets of ``n`` and ``m``: false only if they can't be linked."""
     # |x ^ y| <= (100 - p) / (100 + p) * (|x| + |y|) is the threshold, written for the symmetric difference.
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
 
 
+def _possible_pairs(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the pairs in one region that sizes, sketches and what lies behind them don't rule out."""
+    n, done, piece = (table.column(c).to_numpy() for c in ("n_shingles", "done", "piece"))
+    order = np.argsort(n, kind="stable")
+    n, done, piece = n[order], done[order], piece[order]
+    sketch = np.asarray(table.column("sketch").combine_chunks().flatten()).reshape(len(n), SKETCH)[order]
+    several = piece.min() != piece.max()  # texts of one piece meet in a region of their own
+    found = []
+    for i in range(len(n) - 1):
+        last = np.searchsorted(n, n[i] * 100 // percent, "right")  # linked sets are of similar size
+        there = np.arange(i + 1, last)
+        there = there[(done[there] & done[i] == 0) & ((piece[there] != piece[i]) | (not several))]
+        apart = np.abs(sketch[there] - sketch[i]).sum(1, dtype=np.int64)
+        there = there[(100 + percent) * apart <= (100 - percent) * (n[there] + n[i])]
+        found.append((np.full(len(there), i), there))
+    return tuple(order[np.concatenate(side)] for side in zip(*found))
+
+
+def _direct_pairs(cells: DataFrame, percent: int) -> DataFrame:
+    """(a, b): the pairs within each of the ``cells`` that may be linked.
+
+    A large cell is cut into pieces, and each two of them meet in a task, so no task holds more than two.
+    """
+    pieces = F.ceil(F.col("texts") / SMALL_REGION)
+    own = F.pmod(F.xxhash64("doc_id"), pieces).alias("piece")
+    rows = cells.select("*", own).withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    rows = rows.withColumn("region", F.xxhash64("cell", F.least("piece", "other"), F.greatest("piece", "other")))
+    tasks = cells.count() // TOGETHER + 1
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("region")
+        region, ids = table.column("region").to_numpy(), table.column("doc_id").to_numpy()
+        cuts = np.flatnonzero(np.r_[True, region[1:] != region[:-1], True])
+        pairs = [(a, _possible_pairs(table.slice(a, b - a), percent)) for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1]
+        one, two = (np.concatenate([ids[:0], *[ids[a + pair[side]] for a, pair in pairs]]) for side in (0, 1))
+        return pa.table({"a": np.minimum(one, two), "b": np.maximum(one, two)})
+
+    kept = rows.select("region", "doc_id", "n_shingles", "sketch", "done", "piece", F.pmod(F.xxhash64("region"), F.lit(tasks)).alias("task"))
+    return kept.groupBy("task").applyInArrow(run, "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct ``pairs`` (a, b) whose whole sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("_x"))
@@ -192,11 +230,9 @@ def links(documents: DataFrame, profiles: DataFrame, size: int, percent: int) ->
         live = stored(live, "live")
         if live.isEmpty():
             break
-        direct = (F.col("texts") <= SMALL_REGION if division else F.lit(False)) | F.lit(division == DIVISIONS)
-        few = cells.join(live.where(direct).select("cell"), "cell")
-        pairs = (few.alias("x").join(few.alias("y"), F.col("x.cell") == F.col("y.cell"))
-                 .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.done").bitwiseAND(F.col("y.done")) == 0)
-                        & _may_link("x", "y", percent)).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+        # Pivots come first everywhere, as they settle most regions.
+        direct = F.lit(division > 0) & ((F.col("texts") <= SMALL_REGION) | F.lit(division == DIVISIONS))
+        pairs = _direct_pairs(stored(cells.join(live.where(direct).select("cell", "texts"), "cell"), "few"), percent)
         around = cells.join(live.where(~direct), "cell").where(F.col("doc_id") != F.col("p.doc_id"))
         around = stored(around.withColumn("apart", _apart(F.col("sketch"), F.col("p.sketch"))), "around")
         may = _near(F.col("n_shingles"), F.col("p.n_shingles"), F.col("apart"), percent)
