@@ -128,8 +128,10 @@ def several_contexts(contexts: DataFrame) -> DataFrame:
 
     Only in these can windows be equal though their contexts are not.
     """
-    shared = contexts.groupBy("prefix").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("prefix")
-    return contexts.join(stored(shared, "prefixes"), "prefix", "left_semi").select("at.*")
+    shared = stored(contexts.groupBy("prefix").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("prefix"), "prefixes")
+    mixed = stored(contexts.join(shared, "prefix", "left_semi").select("at.*"), "mixed")
+    discard(shared)
+    return mixed
 
 
 def with_places(documents: DataFrame, first: DataFrame, mixed: DataFrame, kept: DataFrame) -> DataFrame:

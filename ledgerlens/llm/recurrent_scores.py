@@ -5,8 +5,9 @@ classes of 64 by rank; the model predicts the next class from its state and then
 class.  All other words fall into classes by length and script, and share their class's probability by
 their counts, so that every word has a probability, unseen ones too.
 
-Training reads every training text, in tasks side by side whose number grows with the texts: each streams through
-its share with backpropagation cut after a few words, and their weights are averaged.
+Training reads every training text once, in several steps.  In each step, tasks side by side stream through
+their shares with backpropagation cut after a few words, and their weights are averaged before the next step.  The
+number of tasks grows with the texts, so each learns from about as many words on any input.
 
 Scoring carries the state from window to window through a whole text, however long.
 """
@@ -28,10 +29,11 @@ CLASS = 64
 HEAD = 63 * CLASS
 TAILS = 16
 KNOWN = 1 << 16
-HIDDEN = 32
-LANES, WINDOW = 64, 20
-#: Words that one task learns from in a round.
-TRAINER_WORDS = 4_000_000
+HIDDEN = 16
+#: Texts are read in so many lanes side by side, and weights change after so many words in each.
+LANES, WINDOW = 256, 20
+#: Times that weights are averaged, and words that one task learns from in between.
+STEPS, TRAINER_WORDS = 4, 1_000_000
 END = np.uint64(0x5EED << 8)
 Weights = dict[str, np.ndarray]
 
@@ -152,7 +154,7 @@ def log_likelihood(w: Weights, h: np.ndarray, symbols: np.ndarray, grads: Weight
     return total, slope
 
 
-def train(w: Weights, moments: Weights, stream: np.ndarray, rate: float = 0.05) -> None:
+def train(w: Weights, moments: Weights, stream: np.ndarray, rate: float = 0.2) -> None:
     """One pass of truncated backpropagation over a stream of texts' symbols, each text ended by symbol -1."""
     length = -(-len(stream) // LANES)
     filled = np.r_[-1, stream, np.full(length * LANES - len(stream), -1)]
@@ -266,11 +268,10 @@ def score_texts(w: Weights, symbols: np.ndarray, firsts: np.ndarray) -> np.ndarr
     return back
 
 
-def score_likelihood(documents: DataFrame, training: Column, rounds: int = 2) -> DataFrame:
+def score_likelihood(documents: DataFrame, training: Column) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``documents`` (doc_id, text).
 
-    Counts and recurrent weights are learnt from all rows for which ``training`` holds; the weights read them
-    ``rounds`` times.  ``base_score`` is the log10 probability by smoothed counts alone.  Every text has one token more than words, its end; null texts are empty.  Without any training text all
+    Counts and recurrent weights are learnt from all rows for which ``training`` holds.  ``base_score`` is the log10 probability by smoothed counts alone.  Every text has one token more than words, its end; null texts are empty.  Without any training text all
     words are equally unknown.
     """
     texts = documents.select("doc_id", "text")
@@ -289,8 +290,9 @@ def score_likelihood(documents: DataFrame, training: Column, rounds: int = 2) ->
     weights = initial_weights(symbol_counts)
     end = vocabulary.look_up(np.array([END]))[0]
     weights["end"] = end.astype(np.float32)
-    for _ in range(rounds if words else 0):
-        weights = fit(learnt, vocabulary, weights, -(-words // TRAINER_WORDS))
+    step = F.pmod(F.xxhash64("doc_id", "text"), F.lit(STEPS))
+    for i in range(STEPS if words else 0):
+        weights = fit(learnt.where(step == i), vocabulary, weights, -(-words // (STEPS * TRAINER_WORDS)))
     weights["end"] = end.astype(np.float32)
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, weights, tails))
 

@@ -77,11 +77,11 @@ def remove_repeats(documents: DataFrame, length: int = 50, prefix: int = 16, tex
         .select("prefix", "context", "at", (F.col("at") == F.col("_last")).alias("single")), "contexts")
     step = -(-length // 5)
     depths = [*range(step, length, step), length]
-    mixed = passages.stored(passages.several_contexts(contexts), "mixed")
+    mixed = passages.several_contexts(contexts)
     suffixes = passages.stored(passages.window_hashes(known, mixed, passages.word_items, length, depths), "suffixes")
     leaves = passages.stored(unrepeated_suffixes(suffixes), "leaves")
     placed = passages.with_places(documents, contexts.where("single").select("at.*"), mixed, leaves)
-    for used in (contexts, suffixes):
+    for used in (contexts, mixed, suffixes, leaves):
         passages.discard(used)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,13 +77,15 @@ def remove_seen(documents: DataFrame, length: int = 100, prefix: int = 64, batch
         batch = batch if high is None else batch.where(F.col("doc_id") <= high)
         index.add(passages.anchors(batch, byte_items, length, prefix))
     first = index.rows()
-    mixed = passages.stored(passages.several_contexts(first), "mixed")
+    mixed = passages.several_contexts(first)
     windows = passages.window_hashes(known, mixed, byte_items, length, [length // 2, length])
     # Each string keeps its first place.
     origins = passages.stored(windows.groupBy(f"depth_{length // 2}", f"depth_{length}").agg(
         F.min(F.struct("doc_id", "start")).alias("at")).select("at.*"), "origins")
     placed = passages.with_places(documents, first.select("at.*"), mixed, origins)
     index.discard()
+    for used in (mixed, origins):
+        passages.discard(used)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in flat_text.slices(batches):
