@@ -215,8 +215,9 @@ def miner_pool_attribution(blocks: DataFrame) -> DataFrame:
     and their share of the miner's blocks, and how many distinct tags the
     miner used.  Ties between tags go to the alphabetically first.
     """
-    tagged = blocks.select("miner", pool_tag().alias("pool"))
-    per = tagged.groupBy("miner", "pool").agg(F.count(F.lit(1)).alias("_c"))
+    # Miners write the same few texts again and again, so each is decoded once.
+    written = blocks.groupBy("miner", "extra_data").agg(F.count(F.lit(1)).alias("_c"))
+    per = written.groupBy("miner", pool_tag().alias("pool")).agg(F.sum("_c").alias("_c"))
     ranked = per.where(F.col("pool").isNotNull()).withColumn(
         "_r", F.row_number().over(Window.partitionBy("miner").orderBy(F.col("_c").desc(), F.col("pool"))))
     winner = ranked.where(F.col("_r") == 1).select("miner", "pool", F.col("_c").alias("pool_blocks"))

@@ -21,11 +21,11 @@ def held_out_flag(address: str = "address"):
     return F.substring(F.col(address), -1, 1).isin("e", "f")
 
 
-def token_scores(contracts: DataFrame, reg: float = 0.01, features: int = 1 << 20, max_iter: int = 100) -> DataFrame:
+def token_scores(contracts: DataFrame, reg: float = 0.01, spread: int = 16, max_iter: int = 100) -> DataFrame:
     """(address, held_out, p_token, is_token_pred) for every distinct contract.
 
-    Every selector counts: its hash picks one of ``features`` weights, so no
-    vocabulary is gathered.  ``reg`` is an L2 penalty on
+    Every selector counts: its hash picks one of the weights, so no
+    vocabulary is gathered.  There are at least ``spread`` weights for each distinct selector, so few share one.  ``reg`` is an L2 penalty on
     unscaled features, which holds back selectors that few contracts
     declare.  Without any labelled contract all scores
     are one half.
@@ -39,6 +39,8 @@ def token_scores(contracts: DataFrame, reg: float = 0.01, features: int = 1 << 2
         "label", F.col("is_erc20").cast("double"))
     if train.isEmpty():
         return c.select("address", "held_out", F.lit(0.5).alias("p_token"), F.lit(True).alias("is_token_pred"))
+    distinct = train.select(F.explode("selectors").alias("selector")).distinct().count()
+    features = 1 << (spread * max(distinct, 1) - 1).bit_length()
     hashed = HashingTF(inputCol="selectors", outputCol="features", binary=True, numFeatures=features)
     model = Pipeline(stages=[hashed, LogisticRegression(regParam=reg, maxIter=max_iter, standardization=False)]).fit(train)
     scored = model.transform(c)

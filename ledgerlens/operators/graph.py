@@ -3,34 +3,20 @@
 Nodes are non-empty sender and recipient addresses; each transaction
 with both links them.  All three algorithms iterate DataFrame joins and
 aggregations - each round is a distributed job.  Whatever a round hands
-to the next is written with ``checkpoint()`` into the session's
-checkpoint folder (computed once: it is persisted first and the write
-reads the persisted blocks).  Caching alone would not do: a cached frame
-still carries its whole plan, which would grow with every round, and a
-lost executor would recompute the whole history.  With a checkpoint per
-round, plans stay one round deep and recovery redoes at most one round.
+to the next is written to shared storage, so plans stay one round
+deep and a lost executor costs at most one round; the round before is then removed.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import is_address
 from ledgerlens.operators.ordering import top_k
-from ledgerlens.session import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Persist and write ``df`` to the reliable checkpoint folder, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
+from ledgerlens.sources.scratch import drop, keep
 
 
 def graph_nodes(tx: DataFrame) -> DataFrame:
@@ -58,22 +44,23 @@ def component_labels(links: DataFrame) -> DataFrame:
 
     Each round a node takes the smallest label among its neighbours and then
     that label's own label, which shortens long chains.  Labels only fall, so
-    the rounds end by themselves, when none has changed.  The links are dealt
-    out by node once, before they are written.
+    the rounds end by themselves, when none has changed.
     """
     both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adjacency = _cut(both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
-    labels = _cut(adjacency.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label")))
+    adjacency = keep(both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(), "links")
+    labels = stored = keep(adjacency.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label")), "labels")
     while True:
         offered = (adjacency.join(labels, adjacency["src"] == labels["node"])
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offered")))
         step = labels.join(offered, "node").select("node", F.col("label").alias("_old"),
                                                    F.least("label", "_offered").alias("label"))
         jump = step.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-        new = _cut(step.join(jump, step["label"] == jump["_via"]).select(
-            "node", "_old", F.least("label", "_via_label").alias("label")))
-        labels = new.select("node", "label")
+        new = keep(step.join(jump, step["label"] == jump["_via"]).select(
+            "node", "_old", F.least("label", "_via_label").alias("label")), "labels")
+        drop(stored)
+        labels, stored = new.select("node", "label"), new
         if new.where(F.col("label") != F.col("_old")).isEmpty():
+            drop(adjacency)
             return labels
 
 
@@ -81,7 +68,7 @@ def connected_components(tx: DataFrame) -> DataFrame:
     """Label every address with the smallest address of its component."""
     alone = graph_nodes(tx).select(F.col("address").alias("node"))
     found = component_labels(undirected_adjacency(tx))
-    labels = _cut(alone.join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label")))
+    labels = keep(alone.join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "components")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("address"), F.col("label").alias("component"),
                                               "component_size")
@@ -97,16 +84,16 @@ def pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_round
     edges = weighted_edges(tx)
     out_w = edges.groupBy(F.col("src").alias("address")).agg(F.sum("w").cast("bigint").alias("out_weight"))
     in_w = edges.groupBy(F.col("dst").alias("address")).agg(F.sum("w").cast("bigint").alias("in_weight"))
-    nodes = _cut(graph_nodes(tx).join(out_w, "address", "left").join(in_w, "address", "left").select(
+    nodes = keep(graph_nodes(tx).join(out_w, "address", "left").join(in_w, "address", "left").select(
         "address", F.coalesce("out_weight", F.lit(0)).cast("bigint").alias("out_weight"),
-        F.coalesce("in_weight", F.lit(0)).cast("bigint").alias("in_weight")))
+        F.coalesce("in_weight", F.lit(0)).cast("bigint").alias("in_weight")), "nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("address", F.lit(None).cast("double").alias("pagerank"), "out_weight", "in_weight")
-    links = _cut(edges.join(out_w.withColumnRenamed("address", "src"), "src")
-                 .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    ranks = _cut(nodes.select("address", (F.lit(1.0) / n).alias("rank"),
-                              (F.col("out_weight") == 0).alias("dangling")))
+    links = keep(edges.join(out_w.withColumnRenamed("address", "src"), "src")
+                 .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")), "links")
+    ranks = keep(nodes.select("address", (F.lit(1.0) / n).alias("rank"),
+                              (F.col("out_weight") == 0).alias("dangling")), "ranks")
     dangling = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
@@ -116,15 +103,10 @@ def pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_round
                .select("address", "dangling", F.col("rank").alias("_old"),
                        (F.lit(base) + F.lit(damping) * (F.lit(dangling / n) + F.coalesce("_in", F.lit(0.0))))
                        .alias("rank")))
-        # The convergence figures are read from the persisted round, which
-        # that same job materialises; the checkpoint then writes the cached
-        # blocks instead of recomputing the round.
-        kept = new.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = kept.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"),
-                         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("m")).first()
-        checkpoint_root(kept.sparkSession)
-        new = kept.drop("_old").checkpoint(eager=True)
-        kept.unpersist()
+        new = keep(new, "ranks")
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"),
+                        F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("m")).first()
+        drop(ranks)
         ranks = new
         dangling = stats["m"]
         if stats["d"] < tol:
@@ -153,16 +135,17 @@ def hops_from(tx: DataFrame, source: str | None = None) -> DataFrame:
         if row is None:
             return spark.createDataFrame([], "address string, hops int")
         source = row["to_address"]
-    adj = _cut(undirected_adjacency(tx))
+    adj = keep(undirected_adjacency(tx), "links")
     # One state row per address: its hop count, null until reached.
-    state = _cut(graph_nodes(tx).select("address", F.when(F.col("address") == source, F.lit(0))
-                                        .cast("int").alias("hops")))
+    state = keep(graph_nodes(tx).select("address", F.when(F.col("address") == source, F.lit(0))
+                                        .cast("int").alias("hops")), "hops")
     for k in count(1):
         frontier = state.where(F.col("hops") == k - 1).select(F.col("address").alias("src"))
         touched = (frontier.join(adj, "src").select(F.col("dst").alias("address")).distinct()
                    .withColumn("_new", F.lit(True)))
-        state = _cut(state.join(touched, "address", "left").select(
-            "address", F.coalesce(F.col("hops"), F.when(F.col("_new"), F.lit(k))).cast("int").alias("hops")))
+        before, state = state, keep(state.join(touched, "address", "left").select(
+            "address", F.coalesce(F.col("hops"), F.when(F.col("_new"), F.lit(k))).cast("int").alias("hops")), "hops")
+        drop(before)
         if state.where(F.col("hops") == k).limit(1).count() == 0:
             break
     return state.where(F.col("hops").isNotNull())

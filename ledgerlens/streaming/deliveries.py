@@ -105,7 +105,7 @@ def late_lines(lines: DataFrame, prior_max=None, slack: int = ONE_DAY) -> DataFr
     earlier = F.max("_file_max").over(w)
     mark = earlier if prior_max is None else F.greatest(earlier, prior_max)
     files = files.select("file_name", mark.alias("watermark"))
-    joined = valid.join(F.broadcast(files.where(F.col("watermark").isNotNull())), "file_name")
+    joined = valid.join(files.where(F.col("watermark").isNotNull()), "file_name")
     late = joined.where(F.col("block_timestamp") < F.col("watermark") - slack)
     return late.select("file_name", "line_no", "hash", "block_timestamp", "watermark",
                        (F.col("watermark") - F.col("block_timestamp")).alias("lateness_seconds"))
@@ -127,8 +127,11 @@ def _late_batch(lines: DataFrame, out: str, batch_id: int) -> None:
 
 
 def stream_late_transactions(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             files_per_batch: int | None = 1) -> None:
-    """Report late transaction lines as delivery files arrive, in arrival order.
+                             files_per_batch: int | None = None) -> None:
+    """Report late transaction lines as delivery files arrive.
+
+    Files of one batch are put in the order of their delivery.  A file that lands in a later batch than files delivered after
+    it is judged by those as well, so small batches (``files_per_batch``) suit only landings in delivery order.
 
     The running maximum of earlier batches is kept as a one-row table per
     batch, so a restarted or replayed batch sees exactly the history
