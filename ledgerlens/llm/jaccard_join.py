@@ -38,6 +38,8 @@ from ledgerlens.operators.graph import component_labels
 SKETCH, MOST = 64, 32_767
 #: Regions of so many texts are compared in one piece; larger ones are divided so many times at most, and then compared in pieces.
 SMALL_REGION, DIVISIONS = 1024, 8
+#: So many keys of eight bytes may be sent to every task.
+MOST_KEYS = 4_000_000
 #: Texts of small regions that one task looks at together.
 TOGETHER = 20_000
 
@@ -192,22 +194,31 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("_x") + F.size("_y") - both)).select("a", "b"))
 
 
+def _only(frame: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``frame`` whose key is in the stored, one-column ``keys``; few enough keys go to every task, so rows needn't move."""
+    return frame.join(F.broadcast(keys) if keys.count() <= MOST_KEYS else keys, keys.columns[0], "left_semi")
+
+
 def _members(profiles: DataFrame) -> DataFrame:
     """(cell, doc_id, n_shingles, sketch, meets): texts with different sets by region, for regions that several are in.
 
     Of regions with the same texts, one is kept.  ``meets`` counts the regions of a text.
     """
-    first = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    kept = stored(first.join(profiles.drop("digest"), "doc_id"), "sets")
+    first = stored(profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "first")
+    kept = _only(profiles, first)
+    # Most regions hold one text.  They are counted by name alone, which moves the least.
     placed = kept.select("doc_id", F.explode("regions").alias("cell"))
+    shared = stored(placed.groupBy("cell").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("cell"), "shared")
+    met = stored(_only(placed, shared), "met")
     # Two hashes of its texts stand for a region's content.
     content = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"_x{i}") for i in range(2)]
-    shared = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"), *content).where("_n > 1")
-    shared = stored(shared.groupBy("_n", "_x0", "_x1").agg(F.min("cell").alias("cell")).select("cell"), "shared")
-    met = stored(placed.join(shared, "cell"), "met")
-    central = met.groupBy("doc_id").agg(F.count(F.lit(1)).alias("meets"))
-    members = stored(met.join(kept.drop("regions").join(central, "doc_id"), "doc_id"), "members")
-    for used in (kept, shared, met):
+    different = met.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"), *content).groupBy("_n", "_x0", "_x1").agg(F.min("cell").alias("cell"))
+    different = stored(different.select("cell"), "cells")
+    placed = stored(_only(met, different), "placed")
+    central = stored(placed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("meets")), "central")
+    known = _only(kept.select("doc_id", "n_shingles", "sketch"), central.select("doc_id"))
+    members = stored(placed.join(known.join(central, "doc_id"), "doc_id"), "members")
+    for used in (first, shared, met, different, placed, central):
         discard(used)
     return members
 
@@ -220,7 +231,7 @@ def links(documents: DataFrame, profiles: DataFrame, size: int, percent: int) ->
     # What two texts have behind them: bits for being linked to one pivot, or visiting one ring from another.
     cells = _members(profiles).withColumn("done", F.lit(0).cast("long"))
     wanted = stored(cells.select("doc_id").distinct(), "wanted")
-    sets = stored(gram_sets(documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "grams")
+    sets = stored(gram_sets(_only(documents, wanted).dropDuplicates(["doc_id"]), size), "grams")
     found = []
     for division in range(DIVISIONS + 1):
         fresh = F.struct(F.col("done") == 0, "meets", -F.col("doc_id"))
