@@ -13,12 +13,15 @@ their places, so the text between matches is measured as well.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Terms = frozenset[frozenset[str]]
+#: Matches whose places are summed up together.
+BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -97,23 +100,44 @@ def candidates(postings: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return held.select("doc_id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _named(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def matches(text: Column, rule: Rule) -> Column:
-    """Places of a rule's matches, leftmost first and not overlapping: array of (start, end, kind) in characters."""
+    """Places of a rule's matches, leftmost first and not overlapping: array of (start, end, kind) in characters.
+
+    Places are running sums of lengths.  They are summed up block by block, since an array that grows
+    by one element is copied each time.
+    """
     pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     value = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else found
-    rows = F.arrays_zip(F.split(text, rule.pattern, -1).alias("between"), found.alias("match"), value.alias("value"))
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:string>>").alias("out"))
+    none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
+
+    def with_lengths(between: Column, match: Column, value: Column) -> Column:
+        return F.transform(F.arrays_zip(between.alias("between"), match.alias("match"), value.alias("value")), lambda row: F.struct(
+            F.char_length(row["between"]).alias("between"), F.coalesce(F.char_length(row["match"]), F.lit(0)).alias("match"),
+            (F.char_length(row["value"]) >= rule.least).alias("long")))
 
     def step(state: Column, row: Column) -> Column:
-        start = state["at"] + F.char_length(row["between"])
-        end = start + F.coalesce(F.char_length(row["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(F.char_length(row["value"]) >= rule.least,
-                                                F.concat(state["out"], F.array(span))).otherwise(state["out"])
-                        .alias("out"))
-
-    return F.aggregate(rows, zero, step, lambda state: state["out"])
+        start = state["at"] + row["between"]
+        span = F.struct(start.alias("start"), (start + row["match"]).alias("end"), F.lit(rule.kind).alias("kind"))
+        return F.struct((start + row["match"]).alias("at"),
+                        F.when(row["long"], F.concat(state["out"], F.array(span))).otherwise(state["out"]).alias("out"))
+
+    def placed(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda at, block: F.concat(at, F.array(
+            F.aggregate(block, F.element_at(at, -1), lambda n, row: n + row["between"] + row["match"]))))
+        return _named(ends, lambda begins: F.flatten(F.transform(blocks, lambda block, i: F.aggregate(
+            block, F.struct(F.get(begins, i).alias("at"), none.alias("out")), step, lambda state: state["out"]))))
+
+    def in_blocks(rows: Column) -> Column:
+        last = F.floor((F.size(rows) - 1) / BLOCK).cast("int")
+        return _named(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(rows, i * BLOCK + 1, F.lit(BLOCK))), placed)
+
+    return _named(with_lengths(F.split(text, rule.pattern, -1), found, value), in_blocks)
 
 
 def _quick(rule: Rule) -> str:
