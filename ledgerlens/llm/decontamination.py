@@ -11,9 +11,11 @@ Words are runs of a-z, 0-9 and non-ASCII characters after A-Z are lower-cased.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -114,13 +116,14 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     words, benchmark rows with a null are left out, repeated rows and null
     doc_ids are kept, and an empty benchmark hits nothing.
     """
-    blocks = list(_blocks(benchmark, BLOCK_WINDOWS))
-    if len(blocks) == 1:
-        return _scan(documents, blocks[0], window)
-    # Blocks meet by row, since ids may repeat or be missing.
+    blocks = _blocks(benchmark, BLOCK_WINDOWS)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return _scan(documents, first, window)
+    # Blocks meet by row, since ids may repeat or be missing.  Only one is held at a time: its hits are written first.
     rows = stored(documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "rows")
     keyed = rows.select(F.col("row").alias("doc_id"), "text")
-    found = reduce(DataFrame.unionByName, [_scan(keyed, block, window) for block in blocks])
+    found = reduce(DataFrame.unionByName, [stored(_scan(keyed, block, window), "hits") for block in chain([first, second], blocks)])
     met = found.groupBy(F.col("doc_id").alias("row")).agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
@@ -139,13 +142,20 @@ def _spans(spans: Iterable[list[tuple[int, int]]]) -> pa.Array:
                     pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
 
+#: The windows that a worker process looks for at present; later tasks find them ready.
+_windows: dict[str, Windows] = {}
+
+
 def _scan(documents: DataFrame, block: list[tuple[str, str]], window: int) -> DataFrame:
     """What ``find_benchmark`` returns, for one block of the benchmark."""
     names, kind = ["doc_id", "n_words", "spans", "items"], documents.schema["doc_id"].dataType.simpleString()
-    shared = documents.sparkSession.sparkContext.broadcast(block)
+    shared, name = documents.sparkSession.sparkContext.broadcast(block), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = Windows(shared.value, window)
+        if name not in _windows:
+            _windows.clear()
+            _windows[name] = Windows(shared.value, window)
+        windows = _windows[name]
         for part in flat_text.slices(batches):
             n, spans, items = zip(*windows.hits(part.column("text")), strict=True)
             yield pa.record_batch([part.column("doc_id"), pa.array(n, pa.int64()), _spans(spans),
