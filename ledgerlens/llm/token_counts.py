@@ -5,8 +5,8 @@ that of the tokenizer file, so another tokenizer version never reads stale
 counts.  A run joins its texts to the cache, tokenizes one copy of each text
 that is missing, appends those counts and reads all counts from the cache.
 
-White space runs count as one space in the content digest, which is right for
-tokenizers that drop or collapse white space; ``collapse=False`` is for others.
+For tokenizers that drop all white space, texts that differ only there have the same content and share a
+count.  For all others, every character is part of the content.
 """
 
 from __future__ import annotations
@@ -82,13 +82,22 @@ def _splits_at_blanks(description: str) -> bool:
             and pattern.endswith(r"[^\s\p{L}\p{N}]+") and " " not in pattern and no_prefix and not blanks_in_added)
 
 
-def content_digest(text: str, collapse: bool = True) -> F.Column:
-    """SHA-256 of a text column's content; null counts as empty."""
+def _ignores_blanks(name: str, model: bytes) -> bool:
+    """Whether white space never matters to the tokenizer, except that it ends words."""
+    if name.endswith(".model"):
+        return False
+    from tokenizers import Tokenizer
+
+    return _splits_at_blanks(Tokenizer.from_str(model.decode()).to_str())
+
+
+def content_digest(text: str, collapse: bool) -> F.Column:
+    """SHA-256 of a text column's content, white space ``collapse``d or as it is; null counts as empty."""
     content = F.coalesce(F.col(text), F.lit(""))
     return F.unhex(F.sha2(F.regexp_replace(content, "[ \t\n\r]+", " ") if collapse else content, 256))
 
 
-def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str, collapse: bool = True) -> DataFrame:
+def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) of every row of ``documents`` (doc_id, text).
 
     Null and empty texts have no tokens; repeated rows are each returned; a
@@ -113,7 +122,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str, col
 
     spark.createDataFrame([], CACHE).write.mode("append").parquet(cache_path)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = texts.withColumn("content", content_digest("text", collapse))
+    keyed = texts.withColumn("content", content_digest("text", _ignores_blanks(name, model)))
     cached = spark.read.schema(CACHE).parquet(cache_path).where(F.col("tokenizer") == version)
     # One copy of each new text is tokenized: the one with the lowest id.
     misses = (keyed.select("content", "doc_id").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
