@@ -34,6 +34,8 @@ HIDDEN = 16
 LANES, WINDOW = 256, 20
 #: Times that weights are averaged, and words that one task learns from in between.
 STEPS, TRAINER_WORDS = 4, 1_000_000
+#: States whose next classes are predicted together when texts are scored.
+PIECE = 2048
 END = np.uint64(0x5EED << 8)
 Weights = dict[str, np.ndarray]
 
@@ -56,15 +58,20 @@ def count_words(documents: DataFrame) -> DataFrame:
     """(word, n): how often each word occurs in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def folded() -> tuple[np.ndarray, np.ndarray]:
+            words, place = np.unique(np.concatenate([w for w, _ in waiting]), return_inverse=True)
+            return words, np.bincount(place, np.concatenate([n for _, n in waiting]), len(words)).astype(np.int64)
+
         for part in flat_text.slices(batches):
-            found, n = np.unique(word_codes(part.column("text"))[0], return_counts=True)
-            words, place = np.unique(np.r_[words, found], return_inverse=True)
-            counts = np.bincount(place, np.r_[counts, n], len(words)).astype(np.int64)
-            if len(words) > 1_000_000:
-                yield from _rows(words, counts)
-                words, counts = words[:0], counts[:0]
-        yield from _rows(words, counts)
+            waiting.append(np.unique(word_codes(part.column("text"))[0], return_counts=True))
+            if sum(len(w) for w, _ in waiting) > 1_000_000:
+                waiting = [folded()]
+                if len(waiting[0][0]) > 500_000:
+                    yield from _rows(*waiting.pop())
+        if waiting:
+            yield from _rows(*folded())
 
     return documents.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -114,9 +121,18 @@ def _step(w: Weights, symbols: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, n
     return h + gate * (new - h), gate, new
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+def _softmax(logits: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability of one place in each row, and what gives all probabilities: exponentials and their sums."""
+    # One maximum for all rows is quicker than one for each, and nearly always does.
+    top = logits.max(initial=0)
+    exps = logits - top
+    np.exp(exps, out=exps)
+    sums = exps @ np.ones(exps.shape[1], exps.dtype)
+    if sums.min(initial=1) < 1e-20:
+        top = logits.max(1)
+        exps = np.exp(logits - top[:, None])
+        sums = exps.sum(1)
+    return logits[np.arange(len(logits)), places] - top - np.log(sums), exps, sums
 
 
 def _of_class(symbols: np.ndarray) -> np.ndarray:
@@ -134,22 +150,26 @@ def _by_class(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def log_likelihood(w: Weights, h: np.ndarray, symbols: np.ndarray, grads: Weights | None = None
                    ) -> tuple[np.ndarray, np.ndarray]:
     """Natural log-probability of ``symbols`` after states ``h``; with ``grads``, also the loss's slope there."""
-    classes, rows = _of_class(symbols), np.arange(len(symbols))
-    logs = _log_softmax(h @ w["class"] + w["class_bias"])
-    total, slope = logs[rows, classes], np.zeros_like(h)
-    if grads is not None:
-        d = np.exp(logs)
-        d[rows, classes] -= 1
+    classes = _of_class(symbols)
+    slope = np.zeros_like(h)
+    if grads is None:  # piece by piece, so that a piece stays in the processor's cache
+        total = np.concatenate([_softmax(h[i:i + PIECE] @ w["class"] + w["class_bias"], classes[i:i + PIECE])[0]
+                                for i in range(0, len(h), PIECE)])
+    else:
+        total, d, sums = _softmax(h @ w["class"] + w["class_bias"], classes)
+        d /= sums[:, None]
+        d[np.arange(len(d)), classes] -= 1
         grads["class"], grads["class_bias"] = h.T @ d, d.sum(0)
         slope = d @ w["class"].T
         grads["word"], grads["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
     for c, at in _by_class(classes):
-        logs, word = _log_softmax(h[at] @ w["word"][c] + w["word_bias"][c]), symbols[at] % CLASS
-        total[at] += logs[np.arange(len(at)), word]
+        state, word = h[at], symbols[at] % CLASS
+        logs, d, sums = _softmax(state @ w["word"][c] + w["word_bias"][c], word)
+        total[at] += logs
         if grads is not None:
-            d = np.exp(logs)
+            d /= sums[:, None]
             d[np.arange(len(at)), word] -= 1
-            grads["word"][c], grads["word_bias"][c] = h[at].T @ d, d.sum(0)
+            grads["word"][c], grads["word_bias"][c] = state.T @ d, d.sum(0)
             slope[at] += d @ w["word"][c].T
     return total, slope
 
@@ -203,8 +223,8 @@ def average(sets: Iterable[dict], like: Weights) -> dict:
 def fit(documents: DataFrame, vocabulary: Vocabulary, weights: Weights, trainers: int) -> Weights:
     """Train copies of ``weights`` in ``trainers`` tasks and average them by the words that each has seen.
 
-    Texts are dealt out evenly, without a key.  Tasks average groups of copies first, so that only about the square
-    root of ``trainers`` sets of weights meet in the driver.
+    Texts are dealt out evenly, without a key.  Tasks average groups of copies, and then groups of averages, until so few
+    are left that they can meet in the driver.
     """
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
@@ -237,7 +257,10 @@ def fit(documents: DataFrame, vocabulary: Vocabulary, weights: Weights, trainers
     names = sorted(weights)
     schema = "seen long, " + ", ".join(f"`{k}` binary" for k in names)
     copies = documents.select("text").repartition(trainers).mapInArrow(run, schema)
-    merged = average((r.asDict() for r in copies.repartition(math.isqrt(trainers)).mapInArrow(merge, schema).collect()), weights)
+    while trainers > 8:
+        trainers = math.isqrt(trainers)
+        copies = copies.repartition(trainers).mapInArrow(merge, schema)
+    merged = average((r.asDict() for r in copies.collect()), weights)
     if not merged["seen"]:
         return weights
     return {k: np.frombuffer(merged[k], v.dtype).reshape(v.shape) for k, v in weights.items()}
