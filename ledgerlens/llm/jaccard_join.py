@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ from ledgerlens.operators.graph import component_labels
 SKETCH, MOST = 64, 32_767
 #: Regions of so many texts are compared in one piece; larger ones are divided so many times at most, and then compared in pieces.
 SMALL_REGION, DIVISIONS = 1024, 8
+#: Names of regions are counted in so many shares.
+SHARES = 4
 #: So many keys of eight bytes may be sent to every task.
 MOST_KEYS = 4_000_000
 #: Texts of small regions that one task looks at together.
@@ -206,10 +209,12 @@ def _members(profiles: DataFrame) -> DataFrame:
     """
     first = stored(profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "first")
     kept = _only(profiles, first)
-    # Most regions hold one text.  They are counted by name alone, which moves the least.
+    # Most regions hold one text.  They are counted by name alone, and one share of the names after the other, which
+    # keeps little on disk at a time.
     placed = kept.select("doc_id", F.explode("regions").alias("cell"))
-    shared = stored(placed.groupBy("cell").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("cell"), "shared")
-    met = stored(_only(placed, shared), "met")
+    shares = [stored(placed.where(F.pmod("cell", F.lit(SHARES)) == i).groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
+                     .where("_n > 1").select("cell"), "shared") for i in range(SHARES)]
+    met = stored(_only(placed, reduce(DataFrame.unionByName, shares)), "met")
     # Two hashes of its texts stand for a region's content.
     content = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"_x{i}") for i in range(2)]
     different = met.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"), *content).groupBy("_n", "_x0", "_x1").agg(F.min("cell").alias("cell"))
@@ -218,7 +223,7 @@ def _members(profiles: DataFrame) -> DataFrame:
     central = stored(placed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("meets")), "central")
     known = _only(kept.select("doc_id", "n_shingles", "sketch"), central.select("doc_id"))
     members = stored(placed.join(known.join(central, "doc_id"), "doc_id"), "members")
-    for used in (first, shared, met, different, placed, central):
+    for used in (first, *shares, met, different, placed, central):
         discard(used)
     return members
 
