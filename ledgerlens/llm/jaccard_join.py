@@ -228,13 +228,14 @@ def _members(profiles: DataFrame) -> DataFrame:
     return members
 
 
-def links(documents: DataFrame, profiles: DataFrame, size: int, percent: int) -> DataFrame:
+def links(documents: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """(src, dst): links that connect all texts which links of the full join connect.
 
+    ``members`` says which texts are in which regions.
     Both texts of a link are the lowest ids of their sets.
     """
     # What two texts have behind them: bits for being linked to one pivot, or visiting one ring from another.
-    cells = _members(profiles).withColumn("done", F.lit(0).cast("long"))
+    cells = members.withColumn("done", F.lit(0).cast("long"))
     wanted = stored(cells.select("doc_id").distinct(), "wanted")
     sets = stored(gram_sets(_only(documents, wanted).dropDuplicates(["doc_id"]), size), "grams")
     found = []
@@ -285,9 +286,13 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     component.  Rows that repeat an id are in one group.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    profiles = stored(_profiles(texts, size, percent), "profiles")
+    wide = stored(_profiles(texts, size, percent), "profiles")
+    profiles = stored(wide.select("doc_id", "n_shingles", "digest"), "sizes")
     known = profiles.where(F.col("doc_id").isNotNull())
-    labels = component_labels(links(texts, known, size, percent))
+    # Names of regions take most of the room and are of no use once texts have met in them.
+    members = _members(wide.where(F.col("doc_id").isNotNull()))
+    discard(wide)
+    labels = component_labels(links(texts, members, size, percent))
     # Equal sets share a group, which takes the label of the set's lowest id.
     equal = known.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     grouped = equal.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("component_id"))
