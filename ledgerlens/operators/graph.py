@@ -2,13 +2,15 @@
 
 Nodes are non-empty sender and recipient addresses; each transaction
 with both links them.  All three algorithms iterate DataFrame joins and
-aggregations - each round is a distributed job.  Whatever a round hands
+aggregations - each round is a distributed job.  Addresses get numbers first,
+since rounds move every link and a number takes a fraction of an address's room.  Whatever a round hands
 to the next is written to shared storage, so plans stay one round
 deep and a lost executor costs at most one round; the round before is then removed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -18,25 +20,35 @@ from ledgerlens.functions.text import is_address
 from ledgerlens.operators.ordering import top_k
 from ledgerlens.sources.scratch import drop, keep
 
+#: So many rounds of PageRank are added up at a time.
+ROUNDS_TOGETHER = 16
+
 
 def graph_nodes(tx: DataFrame) -> DataFrame:
-    """Distinct addresses in either role."""
-    roles = F.explode(F.array(F.col("from_address"), F.col("to_address"))).alias("address")
-    return tx.select(roles).where(is_address("address")).distinct()
+    """(address, node, out_weight, in_weight): distinct addresses in either role, numbered, with the links they send and receive."""
+    linked = (is_address("from_address") & is_address("to_address")).cast("bigint")
+    none = F.lit(0).cast("bigint")
+    roles = F.array(F.struct(F.col("from_address").alias("address"), linked.alias("sent"), none.alias("received")),
+                    F.struct(F.col("to_address").alias("address"), none.alias("sent"), linked.alias("received")))
+    nodes = tx.select(F.inline(roles)).where(is_address("address")).groupBy("address").agg(
+        F.sum("sent").alias("out_weight"), F.sum("received").alias("in_weight"))
+    # The numbers hold once the table is written.
+    return keep(nodes.select("address", F.monotonically_increasing_id().alias("node"), "out_weight", "in_weight"), "nodes")
 
 
-def weighted_edges(tx: DataFrame) -> DataFrame:
-    """(src, dst, w): transactions from src to dst, repeats and self-sends counted."""
-    rows = tx.where(is_address("from_address") & is_address("to_address"))
-    return rows.groupBy(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).agg(
-        F.count(F.lit(1)).alias("w"))
+def weighted_edges(tx: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(src, dst, w): transactions from node src to node dst, repeats and self-sends counted."""
+    rows = tx.where(is_address("from_address") & is_address("to_address")).select("from_address", "to_address")
+    for role, end in (("from_address", "src"), ("to_address", "dst")):
+        rows = rows.join(nodes.select(F.col("address").alias(role), F.col("node").alias(end)), role).drop(role)
+    return rows.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
-def undirected_adjacency(tx: DataFrame) -> DataFrame:
-    """(src, dst) in both directions for every distinct linked pair, without self-loops."""
-    e = weighted_edges(tx).where(F.col("src") != F.col("dst"))
-    both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
+def undirected_adjacency(tx: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(src, dst) in both directions for every distinct linked pair of nodes, without self-loops."""
+    e = weighted_edges(tx, nodes).where(F.col("src") != F.col("dst"))
+    both = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return e.select(F.inline(both)).distinct()
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -66,55 +78,63 @@ def component_labels(links: DataFrame) -> DataFrame:
 
 def connected_components(tx: DataFrame) -> DataFrame:
     """Label every address with the smallest address of its component."""
-    alone = graph_nodes(tx).select(F.col("address").alias("node"))
-    found = component_labels(undirected_adjacency(tx))
-    labels = keep(alone.join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "components")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("address"), F.col("label").alias("component"),
-                                              "component_size")
+    nodes = graph_nodes(tx)
+    found = component_labels(weighted_edges(tx, nodes).where(F.col("src") != F.col("dst")))
+    labels = keep(nodes.select("address", "node").join(found, "node", "left")
+                  .select("address", F.coalesce("label", "node").alias("label")), "components")
+    components = labels.groupBy("label").agg(F.min("address").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return labels.join(components, "label").select("address", "component", "component_size")
 
 
 def pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 300) -> DataFrame:
     """PageRank over transaction counts as edge weights.
 
     Rank held by addresses that send nothing is spread evenly over all
-    nodes, so the vector always sums to 1.  Iterates until the L1 change
-    falls below ``tol``, and fails when that takes more than ``max_rounds``.
+    nodes, so the vector always sums to 1.  Such an even share only scales the vector: every node starts with 1, each
+    round passes on what the round before brought, and the sum of all rounds is scaled at the end.  Only
+    nodes that both receive and send take part in the rounds; the others get theirs from one last pass.
+    Iterates until a round adds less than ``tol`` of the whole, and fails when that takes more than ``max_rounds``.
     """
-    edges = weighted_edges(tx)
-    out_w = edges.groupBy(F.col("src").alias("address")).agg(F.sum("w").cast("bigint").alias("out_weight"))
-    in_w = edges.groupBy(F.col("dst").alias("address")).agg(F.sum("w").cast("bigint").alias("in_weight"))
-    nodes = keep(graph_nodes(tx).join(out_w, "address", "left").join(in_w, "address", "left").select(
-        "address", F.coalesce("out_weight", F.lit(0)).cast("bigint").alias("out_weight"),
-        F.coalesce("in_weight", F.lit(0)).cast("bigint").alias("in_weight")), "nodes")
+    nodes = graph_nodes(tx)
     n = nodes.count()
     if n == 0:
         return nodes.select("address", F.lit(None).cast("double").alias("pagerank"), "out_weight", "in_weight")
-    links = keep(edges.join(out_w.withColumnRenamed("address", "src"), "src")
-                 .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")), "links")
-    ranks = keep(nodes.select("address", (F.lit(1.0) / n).alias("rank"),
-                              (F.col("out_weight") == 0).alias("dangling")), "ranks")
-    dangling = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    base = (1.0 - damping) / n
+    sends = nodes.where("out_weight > 0").select(F.col("node").alias("src"), "out_weight", (F.col("in_weight") > 0).alias("receives"))
+    links = keep(weighted_edges(tx, nodes).join(sends, "src")
+                 .select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("share"), "receives"), "links")
+    inner = keep(links.where("receives").join(sends.select(F.col("src").alias("dst")), "dst").select("src", "dst", "share"), "inner")
+    brought = keep(links.groupBy("dst").agg(F.sum("share").alias("rank")), "ranks")
+    rounds, whole = [brought], float(n)
     for _ in range(max_rounds):
-        flow = (links.join(ranks.select(F.col("address").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("address")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        new = (ranks.join(flow, "address", "left")
-               .select("address", "dangling", F.col("rank").alias("_old"),
-                       (F.lit(base) + F.lit(damping) * (F.lit(dangling / n) + F.coalesce("_in", F.lit(0.0))))
-                       .alias("rank")))
-        new = keep(new, "ranks")
-        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"),
-                        F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("m")).first()
-        drop(ranks)
-        ranks = new
-        dangling = stats["m"]
-        if stats["d"] < tol:
+        added = brought.agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        whole += added
+        if added < tol * whole:
             break
+        brought = keep(inner.join(brought.withColumnRenamed("dst", "src"), "src")
+                       .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("rank")), "ranks")
+        rounds.append(brought)
+        if len(rounds) > ROUNDS_TOGETHER:
+            rounds = [_added_up(rounds[:-1]), brought]
     else:
         raise RuntimeError(f"ranks have not settled after {max_rounds} rounds; allow more, or a larger tol")
-    return ranks.join(nodes, "address").select("address", F.col("rank").alias("pagerank"), "out_weight",
-                                               "in_weight")
+    drop(inner)
+    ranks = _added_up(rounds)
+    flow = (links.join(ranks.withColumnRenamed("dst", "src"), "src", "left")
+            .groupBy(F.col("dst").alias("node")).agg(F.sum((F.coalesce("rank", F.lit(0.0)) + 1) * F.col("share")).alias("_in")))
+    out = keep(nodes.join(flow, "node", "left").select("address", (F.coalesce("_in", F.lit(0.0)) + 1).alias("rank"),
+                                                       "out_weight", "in_weight"), "pagerank")
+    for used in (links, ranks, nodes):
+        drop(used)
+    total = out.agg(F.sum("rank")).first()[0]
+    return out.select("address", (F.col("rank") / total).alias("pagerank"), "out_weight", "in_weight")
+
+
+def _added_up(rounds: list[DataFrame]) -> DataFrame:
+    """The sum of ``rounds`` (dst, rank) for each node; their files are removed."""
+    out = keep(reduce(DataFrame.unionByName, rounds).groupBy("dst").agg(F.sum("rank").alias("rank")), "ranks")
+    for used in rounds:
+        drop(used)
+    return out
 
 
 def busiest_recipient(tx: DataFrame) -> DataFrame:
@@ -135,17 +155,18 @@ def hops_from(tx: DataFrame, source: str | None = None) -> DataFrame:
         if row is None:
             return spark.createDataFrame([], "address string, hops int")
         source = row["to_address"]
-    adj = keep(undirected_adjacency(tx), "links")
-    # One state row per address: its hop count, null until reached.
-    state = keep(graph_nodes(tx).select("address", F.when(F.col("address") == source, F.lit(0))
-                                        .cast("int").alias("hops")), "hops")
+    nodes = graph_nodes(tx)
+    adj = keep(undirected_adjacency(tx, nodes), "links")
+    # One state row per node: its hop count, null until reached.
+    state = keep(nodes.select("node", F.when(F.col("address") == source, F.lit(0)).cast("int").alias("hops")), "hops")
     for k in count(1):
-        frontier = state.where(F.col("hops") == k - 1).select(F.col("address").alias("src"))
-        touched = (frontier.join(adj, "src").select(F.col("dst").alias("address")).distinct()
+        frontier = state.where(F.col("hops") == k - 1).select(F.col("node").alias("src"))
+        touched = (frontier.join(adj, "src").select(F.col("dst").alias("node")).distinct()
                    .withColumn("_new", F.lit(True)))
-        before, state = state, keep(state.join(touched, "address", "left").select(
-            "address", F.coalesce(F.col("hops"), F.when(F.col("_new"), F.lit(k))).cast("int").alias("hops")), "hops")
+        before, state = state, keep(state.join(touched, "node", "left").select(
+            "node", F.coalesce(F.col("hops"), F.when(F.col("_new"), F.lit(k))).cast("int").alias("hops")), "hops")
         drop(before)
         if state.where(F.col("hops") == k).limit(1).count() == 0:
             break
-    return state.where(F.col("hops").isNotNull())
+    drop(adj)
+    return nodes.join(state.where(F.col("hops").isNotNull()), "node").select("address", "hops")

@@ -323,3 +323,20 @@ def test_pagerank_on_odd_table(spark, odd_edges):
     assert set(got) == set(nodes)
     for a in nodes:
         assert got[a] == pytest.approx(r[idx[a]], rel=1e-6)
+
+
+def _texts_moved_by_rounds(monkeypatch, question, tx):
+    """Text columns in tables that rounds read again, apart from the list of nodes and the result."""
+    kept, keep = [], graph.keep
+
+    def watched(frame, label):
+        kept.extend((label, c) for c, kind in frame.dtypes if kind == "string" and label not in ("nodes", "components", "pagerank"))
+        return keep(frame, label)
+
+    monkeypatch.setattr(graph, "keep", watched)
+    question(tx).collect()
+    return kept
+
+
+def test_pagerank_rounds_move_numbers_only(small_graph, monkeypatch):
+    assert _texts_moved_by_rounds(monkeypatch, graph.pagerank, small_graph) == []
