@@ -340,3 +340,7 @@ def _texts_moved_by_rounds(monkeypatch, question, tx):
 
 def test_pagerank_rounds_move_numbers_only(small_graph, monkeypatch):
     assert _texts_moved_by_rounds(monkeypatch, graph.pagerank, small_graph) == []
+
+
+def test_component_rounds_move_numbers_only(small_graph, monkeypatch):
+    assert _texts_moved_by_rounds(monkeypatch, graph.connected_components, small_graph) == []
