@@ -344,3 +344,7 @@ def test_pagerank_rounds_move_numbers_only(small_graph, monkeypatch):
 
 def test_component_rounds_move_numbers_only(small_graph, monkeypatch):
     assert _texts_moved_by_rounds(monkeypatch, graph.connected_components, small_graph) == []
+
+
+def test_hop_rounds_move_numbers_only(small_graph, monkeypatch):
+    assert _texts_moved_by_rounds(monkeypatch, graph.hops_from, small_graph) == []
