@@ -17,7 +17,8 @@ join therefore goes down in steps, none of which can lose a link:
 
 Distances to pivots are taken between sketches: how many n-grams fall into each of 64
 hash classes.  The summed difference of two sketches is a metric too, and never exceeds the
-number of n-grams that only one text has.
+number of n-grams that only one text has.  Texts that share most of their n-grams, yet too few for a link, pass this test.
+Finer sketches, one bit for each of 1024 classes, rule out most of them before whole sets are moved.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ from ledgerlens.operators.graph import component_labels
 
 #: Hash classes of a sketch, and the most that one counts.  Cut counts never differ by more than whole ones.
 SKETCH, MOST = 64, 32_767
+#: Hash classes of a fine sketch, which only tells whether a class holds an odd number of n-grams.
+FINE = 1024
 #: Regions of so many texts are compared in one piece; larger ones are divided so many times at most, and then compared in pieces.
 SMALL_REGION, DIVISIONS = 1024, 8
 #: Names of regions are counted in so many shares.
@@ -119,8 +122,14 @@ def region_names(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
     return np.concatenate([*names, np.zeros(0, np.uint64)])[order], np.bincount(owners, minlength=len(n))
 
 
+def _odd_classes(grams: np.ndarray) -> np.ndarray:
+    """One bit for each of the FINE hash classes, in words of 64: whether ``grams`` has an odd number there."""
+    odd = np.bincount((grams >> np.uint64(20)).astype(np.int64) % FINE, minlength=FINE) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, regions, sketch) of each text."""
+    """(doc_id, n_shingles, digest, regions, sketch, odd) of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in flat_text.slices(batches):
@@ -130,10 +139,11 @@ def _profiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
             digests = [hashlib.blake2b(grams.tobytes(), digest_size=16).digest() for grams in sets]
             sketches = [np.bincount((grams >> np.uint64(7)).astype(np.int64) % SKETCH, minlength=SKETCH).clip(max=MOST) for grams in sets]
             yield pa.record_batch([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), regions,
-                                   pa.array([s.astype(np.int16) for s in sketches], pa.list_(pa.int16()))],
-                                  ["doc_id", "n_shingles", "digest", "regions", "sketch"])
+                                   pa.array([s.astype(np.int16) for s in sketches], pa.list_(pa.int16())),
+                                   pa.array([_odd_classes(grams) for grams in sets], pa.list_(pa.int64()))],
+                                  ["doc_id", "n_shingles", "digest", "regions", "sketch", "odd"])
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, digest binary, regions array<long>, sketch array<smallint>")
+    return documents.mapInArrow(run, "doc_id long, n_shingles long, digest binary, regions array<long>, sketch array<smallint>, odd array<long>")
 
 
 def _apart(a: Column, b: Column) -> Column:
@@ -141,6 +151,11 @@ def _apart(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0), lambda s, d: s + d)
 
 
+def _odd_apart(a: Column, b: Column) -> Column:
+    """In how many classes two fine sketches differ, at most the number of n-grams in one text only."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, d: s + d)
+
+
 def _near(n: Column, m: Column, apart: Column, percent: int) -> Column:
     """What sizes and sketches say about sets of ``n`` and ``m``: false only if they can't be linked."""
     # |x ^ y| <= (100 - p) / (100 + p) * (|x| + |y|) is the threshold, written for the symmetric difference.
@@ -153,6 +168,7 @@ def _possible_pairs(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarr
     order = np.argsort(n, kind="stable")
     n, done, piece = n[order], done[order], piece[order]
     sketch = np.asarray(table.column("sketch").combine_chunks().flatten()).reshape(len(n), SKETCH)[order]
+    odd = np.asarray(table.column("odd").combine_chunks().flatten()).reshape(len(n), FINE // 64)[order]
     several = piece.min() != piece.max()  # texts of one piece meet in a region of their own
     found = []
     for i in range(len(n) - 1):
@@ -161,6 +177,8 @@ def _possible_pairs(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarr
         there = there[(done[there] & done[i] == 0) & ((piece[there] != piece[i]) | (not several))]
         apart = np.abs(sketch[there] - sketch[i]).sum(1, dtype=np.int64)
         there = there[(100 + percent) * apart <= (100 - percent) * (n[there] + n[i])]
+        apart = np.bitwise_count(odd[there] ^ odd[i]).sum(1, dtype=np.int64)
+        there = there[(100 + percent) * apart <= (100 - percent) * (n[there] + n[i])]
         found.append((np.full(len(there), i), there))
     return tuple(order[np.concatenate(side)] for side in zip(*found))
 
@@ -184,16 +202,20 @@ def _direct_pairs(cells: DataFrame, percent: int) -> DataFrame:
         one, two = (np.concatenate([ids[:0], *[ids[a + pair[side]] for a, pair in pairs]]) for side in (0, 1))
         return pa.table({"a": np.minimum(one, two), "b": np.maximum(one, two)})
 
-    kept = rows.select("region", "doc_id", "n_shingles", "sketch", "done", "piece", F.pmod(F.xxhash64("region"), F.lit(tasks)).alias("task"))
+    kept = rows.select("region", "doc_id", "n_shingles", "sketch", "odd", "done", "piece", F.pmod(F.xxhash64("region"), F.lit(tasks)).alias("task"))
     return kept.groupBy("task").applyInArrow(run, "a long, b long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The distinct ``pairs`` (a, b) whose whole sets are similar enough."""
+    pairs = stored(pairs.distinct(), "pairs")
+    # Most texts are in no pair.  Sets take more room than texts, so they are made here, for those in pairs, and not kept.
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    sets = gram_sets(_only(documents, paired), size).dropDuplicates(["doc_id"])
     left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("_x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("_y"))
     both = F.size(F.array_intersect("_x", "_y"))
-    return (stored(pairs.distinct(), "pairs").join(left, "a").join(right, "b")
+    return (pairs.join(left, "a").join(right, "b")
             .where(100 * both >= percent * (F.size("_x") + F.size("_y") - both)).select("a", "b"))
 
 
@@ -203,7 +225,7 @@ def _only(frame: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _members(profiles: DataFrame) -> DataFrame:
-    """(cell, doc_id, n_shingles, sketch, meets): texts with different sets by region, for regions that several are in.
+    """(cell, doc_id, n_shingles, sketch, odd, meets): texts with different sets by region, for regions that several are in.
 
     Of regions with the same texts, one is kept.  ``meets`` counts the regions of a text.
     """
@@ -221,7 +243,7 @@ def _members(profiles: DataFrame) -> DataFrame:
     different = stored(different.select("cell"), "cells")
     placed = stored(_only(met, different), "placed")
     central = stored(placed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("meets")), "central")
-    known = _only(kept.select("doc_id", "n_shingles", "sketch"), central.select("doc_id"))
+    known = _only(kept.select("doc_id", "n_shingles", "sketch", "odd"), central.select("doc_id"))
     members = stored(placed.join(known.join(central, "doc_id"), "doc_id"), "members")
     for used in (first, *shares, met, different, placed, central):
         discard(used)
@@ -236,12 +258,10 @@ def links(documents: DataFrame, members: DataFrame, size: int, percent: int) ->
     """
     # What two texts have behind them: bits for being linked to one pivot, or visiting one ring from another.
     cells = members.withColumn("done", F.lit(0).cast("long"))
-    wanted = stored(cells.select("doc_id").distinct(), "wanted")
-    sets = stored(gram_sets(_only(documents, wanted).dropDuplicates(["doc_id"]), size), "grams")
     found = []
     for division in range(DIVISIONS + 1):
         fresh = F.struct(F.col("done") == 0, "meets", -F.col("doc_id"))
-        pivot = F.max_by(F.struct("doc_id", "n_shingles", "sketch"), fresh).alias("p")
+        pivot = F.max_by(F.struct("doc_id", "n_shingles", "sketch", "odd"), fresh).alias("p")
         live = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("texts"), F.max("n_shingles").alias("longest"),
                                          F.bit_and("done").alias("_done"), pivot).where("texts > 1 and _done = 0").drop("_done")
         live = stored(live, "live")
@@ -252,9 +272,10 @@ def links(documents: DataFrame, members: DataFrame, size: int, percent: int) ->
         pairs = _direct_pairs(stored(cells.join(live.where(direct).select("cell", "texts"), "cell"), "few"), percent)
         around = cells.join(live.where(~direct), "cell").where(F.col("doc_id") != F.col("p.doc_id"))
         around = stored(around.withColumn("apart", _apart(F.col("sketch"), F.col("p.sketch"))), "around")
-        may = _near(F.col("n_shingles"), F.col("p.n_shingles"), F.col("apart"), percent)
+        apart = F.greatest("apart", _odd_apart(F.col("odd"), F.col("p.odd")))
+        may = _near(F.col("n_shingles"), F.col("p.n_shingles"), apart, percent)
         to_pivot = around.where(may).select(F.col("doc_id").alias("a"), F.col("p.doc_id").alias("b"))
-        new = stored(_linked(pairs.unionByName(to_pivot), sets, percent), "links")
+        new = stored(_linked(pairs.unionByName(to_pivot), documents, size, percent), "links")
         found.append(new)
 
         linked = new.select(F.col("a").alias("doc_id"), F.col("b").alias("_pivot"), F.lit(1 << 2 * division).cast("long").alias("_linked"))
@@ -267,11 +288,10 @@ def links(documents: DataFrame, members: DataFrame, size: int, percent: int) ->
         cells = stored(
             around.withColumn("_pivot", F.col("p.doc_id")).join(linked, ["doc_id", "_pivot"], "left")
             .withColumn("to", F.explode(F.when(visits, F.array(here, there)).otherwise(F.array(here))))
-            .select(F.xxhash64("cell", "to.ring").alias("cell"), "doc_id", "n_shingles", "sketch", "meets",
+            .select(F.xxhash64("cell", "to.ring").alias("cell"), "doc_id", "n_shingles", "sketch", "odd", "meets",
                     F.col("done").bitwiseOR(F.coalesce("_linked", F.lit(0))).bitwiseOR(F.col("to.bit")).alias("done")), "cells")
         discard(around)
-    discard(sets)
-    links = found[0] if found else wanted.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where("false")
+    links = found[0] if found else members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where("false")
     for more in found[1:]:
         links = links.unionByName(more)
     return links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
