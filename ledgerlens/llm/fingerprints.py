@@ -107,9 +107,10 @@ def with_next(texts: DataFrame, ranges: int) -> DataFrame:
     to = F.element_at(F.map_from_arrays(F.array(*[F.lit(top).cast("long") for top, _ in visits]),
                                         F.array(*[F.lit(where) for _, where in visits])),
                       F.col("doc_id")) if visits else F.lit(None).cast("int")
-    own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("guest"))
-    guest = F.when(to.isNotNull(), F.array(own, F.struct(to.alias("range"), F.lit(True).alias("guest"))))
-    dealt = placed.withColumn("_at", F.explode(F.coalesce(guest, F.array(own))))
-    order = Window.partitionBy("_at.range").orderBy("_at.guest", F.desc("doc_id"), "text")
-    return (dealt.withColumn("next_id", F.lead("doc_id").over(order)).withColumn("next_text", F.lead("text").over(order))
-            .where(~F.col("_at.guest")).drop("_range", "_at"))
+    own = F.struct(F.col("_range").alias("_to"), F.lit(False).alias("_guest"))
+    guest = F.when(to.isNotNull(), F.array(own, F.struct(to.alias("_to"), F.lit(True).alias("_guest"))))
+    dealt = placed.select(*texts.columns, F.explode(F.coalesce(guest, F.array(own))).alias("_at")).select(*texts.columns, "_at.*")
+    # Both come from one window over plain columns, so texts are moved and sorted once.
+    order = Window.partitionBy("_to").orderBy("_guest", F.desc("doc_id"), "text")
+    following = [F.lead(c).over(order).alias(f"next_{name}") for c, name in (("doc_id", "id"), ("text", "text"))]
+    return dealt.select("*", *following).where(~F.col("_guest")).drop("_to", "_guest")
