@@ -13,6 +13,7 @@ join therefore goes down in steps, none of which can lose a link:
    are connected through it and need no links between them.  If others remain, they fall into rings around
    the pivot.  A text also visits the next ring if, by the triangle inequality, a text linked to it
    may be there.  Every ring is a smaller region with a new pivot, until few enough texts are left to be compared directly.
+   Texts linked to one pivot don't count for that: they are compared with the others only, however many they are.
 4. Each comparison that sizes and sketches don't rule out is made on the whole sets.
 
 Distances to pivots are taken between sketches: how many n-grams fall into each of 64
@@ -40,7 +41,8 @@ from ledgerlens.operators.graph import component_labels
 SKETCH, MOST = 64, 32_767
 #: Hash classes of a fine sketch, which only tells whether a class holds an odd number of n-grams.
 FINE = 1024
-#: Regions of so many texts are compared in one piece; larger ones are divided so many times at most, and then compared in pieces.
+#: Regions of so many texts are compared in one piece; those with more unsettled texts are divided so many times at most, and
+#: then compared in pieces.
 SMALL_REGION, DIVISIONS = 1024, 8
 #: Names of regions are counted in so many shares.
 SHARES = 4
@@ -183,15 +185,25 @@ def _possible_pairs(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarr
     return tuple(order[np.concatenate(side)] for side in zip(*found))
 
 
-def _direct_pairs(cells: DataFrame, percent: int) -> DataFrame:
-    """(a, b): the pairs within each of the ``cells`` that may be linked.
+def _meetings(cells: DataFrame) -> DataFrame:
+    """The rows of ``cells``, each with the ``piece`` of its cell that it is in and every ``region`` where it meets others.
 
-    A large cell is cut into pieces, and each two of them meet in a task, so no task holds more than two.
+    A cell of more than SMALL_REGION ``texts`` is cut into pieces, and two pieces make a region, so no region holds more than two.
+    Its ``settled`` texts have the bit ``behind`` in common and needn't meet each other: they meet the others only.
     """
-    pieces = F.ceil(F.col("texts") / SMALL_REGION)
-    own = F.pmod(F.xxhash64("doc_id"), pieces).alias("piece")
-    rows = cells.select("*", own).withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    rows = rows.withColumn("region", F.xxhash64("cell", F.least("piece", "other"), F.greatest("piece", "other")))
+    small = F.col("texts") <= SMALL_REGION
+    bodies = F.when(small, 0).otherwise(F.ceil(F.col("settled") / SMALL_REGION))
+    pieces = bodies + F.when(small, 1).otherwise(F.ceil((F.col("texts") - F.col("settled")) / SMALL_REGION))
+    settled = ~small & (F.col("done").bitwiseAND(F.col("behind")) != 0)
+    draw = F.xxhash64("doc_id")
+    piece = F.when(settled, F.pmod(draw, bodies)).otherwise(bodies + F.pmod(draw, pieces - bodies))
+    rows = cells.select("*", piece.alias("piece"), F.explode(F.sequence(F.when(settled, bodies).otherwise(0), pieces - 1)).alias("other"))
+    return rows.withColumn("region", F.xxhash64("cell", F.least("piece", "other"), F.greatest("piece", "other")))
+
+
+def _direct_pairs(cells: DataFrame, percent: int) -> DataFrame:
+    """(a, b): the pairs within each of the ``cells`` that may be linked."""
+    rows = _meetings(cells)
     tasks = cells.count() // TOGETHER + 1
 
     def run(table: pa.Table) -> pa.Table:
@@ -262,14 +274,17 @@ def links(documents: DataFrame, members: DataFrame, size: int, percent: int) ->
     for division in range(DIVISIONS + 1):
         fresh = F.struct(F.col("done") == 0, "meets", -F.col("doc_id"))
         pivot = F.max_by(F.struct("doc_id", "n_shingles", "sketch", "odd"), fresh).alias("p")
-        live = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("texts"), F.max("n_shingles").alias("longest"),
-                                         F.bit_and("done").alias("_done"), pivot).where("texts > 1 and _done = 0").drop("_done")
-        live = stored(live, "live")
+        # The bit that most texts of the cell have behind them, and how many those are.
+        bits = [F.struct(F.count_if(F.col("done").bitwiseAND(F.lit(1 << i)) != 0).alias("settled"), F.lit(1 << i).cast("long").alias("behind"))
+                for i in range(2 * division)]
+        most = F.array_max(F.array(F.struct(F.lit(0).cast("long").alias("settled"), F.lit(0).cast("long").alias("behind")), *bits))
+        live = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("texts"), F.max("n_shingles").alias("longest"), most.alias("_most"), pivot)
+        live = stored(live.select("cell", "texts", "longest", "p", "_most.*").where("texts > greatest(settled, 1)"), "live")
         if live.isEmpty():
             break
         # Pivots come first everywhere, as they settle most regions.
-        direct = F.lit(division > 0) & ((F.col("texts") <= SMALL_REGION) | F.lit(division == DIVISIONS))
-        pairs = _direct_pairs(stored(cells.join(live.where(direct).select("cell", "texts"), "cell"), "few"), percent)
+        direct = F.lit(division > 0) & ((F.col("texts") - F.col("settled") <= SMALL_REGION) | F.lit(division == DIVISIONS))
+        pairs = _direct_pairs(stored(cells.join(live.where(direct).select("cell", "texts", "settled", "behind"), "cell"), "few"), percent)
         around = cells.join(live.where(~direct), "cell").where(F.col("doc_id") != F.col("p.doc_id"))
         around = stored(around.withColumn("apart", _apart(F.col("sketch"), F.col("p.sketch"))), "around")
         apart = F.greatest("apart", _odd_apart(F.col("odd"), F.col("p.odd")))
