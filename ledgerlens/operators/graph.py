@@ -3,9 +3,10 @@
 Nodes are non-empty sender and recipient addresses; each transaction
 with both links them.  All three algorithms iterate DataFrame joins and
 aggregations - each round is a distributed job.  Addresses get numbers first,
-since rounds move every link and a number takes a fraction of an address's room.  Whatever a round hands
+since rounds move links and a number takes a fraction of an address's room.  PageRank, with its many rounds, counts them
+through for the shortest numbers; the others hash them, so that links need no join to get theirs.  Whatever a round hands
 to the next is written to shared storage, so plans stay one round
-deep and a lost executor costs at most one round; the round before is then removed.
+deep and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import is_address
@@ -51,37 +52,74 @@ def undirected_adjacency(tx: DataFrame, nodes: DataFrame) -> DataFrame:
     return e.select(F.inline(both)).distinct()
 
 
-def component_labels(links: DataFrame) -> DataFrame:
-    """(node, label) for every node of ``links`` (src, dst): the smallest node it can reach.
+def _hashed(address: str, salt: int) -> Column:
+    return F.xxhash64(F.lit(salt), address)
+
+
+def hashed_nodes(tx: DataFrame) -> tuple[DataFrame, int]:
+    """(address, received, node) for every distinct address, and the salt under which their hashes, ``node``, all differ.
+
+    ``received`` counts the rows that name it as recipient.
+    """
+    roles = F.array(F.struct(F.col("from_address").alias("address"), F.lit(0).cast("bigint").alias("received")),
+                    F.struct(F.col("to_address").alias("address"), F.lit(1).cast("bigint").alias("received")))
+    addresses = tx.select(F.inline(roles)).where(is_address("address")).groupBy("address").agg(F.sum("received").alias("received"))
+    for salt in count():
+        nodes = keep(addresses.withColumn("node", _hashed("address", salt)), "nodes")
+        if nodes.agg(F.count_distinct("node") == F.count(F.lit(1))).first()[0]:
+            return nodes, salt
+        drop(nodes)
+
+
+def hashed_links(tx: DataFrame, salt: int) -> DataFrame:
+    """(src, dst), src < dst: every distinct pair of different addresses that a transaction links, by their hashes."""
+    ends = tx.where(is_address("from_address") & is_address("to_address")).select(
+        _hashed("from_address", salt).alias("a"), _hashed("to_address", salt).alias("b"))
+    return ends.where("a != b").select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
+
 
-    Each round a node takes the smallest label among its neighbours and then
-    that label's own label, which shortens long chains.  Labels only fall, so
-    the rounds end by themselves, when none has changed.
+def _merged(links: DataFrame) -> DataFrame:
+    """(node, label) for every node of ``links`` (src, dst): nodes have the same label if links connect them.
+
+    Each round every node picks, of itself and its neighbours, the one whose hash comes first.  Links then lead from pick
+    to pick, and those within one pick vanish.  So rounds get smaller quickly, for long chains and for nodes with many links.
     """
-    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adjacency = keep(both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(), "links")
-    labels = stored = keep(adjacency.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label")), "labels")
-    while True:
-        offered = (adjacency.join(labels, adjacency["src"] == labels["node"])
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offered")))
-        step = labels.join(offered, "node").select("node", F.col("label").alias("_old"),
-                                                   F.least("label", "_offered").alias("label"))
-        jump = step.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-        new = keep(step.join(jump, step["label"] == jump["_via"]).select(
-            "node", "_old", F.least("label", "_via_label").alias("label")), "labels")
-        drop(stored)
-        labels, stored = new.select("node", "label"), new
-        if new.where(F.col("label") != F.col("_old")).isEmpty():
-            drop(adjacency)
-            return labels
+    links = keep(links.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst"), "links")
+    picks = []
+    while not picks or not links.isEmpty():
+        ends = F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("near")) for a in ("src", "dst") for b in ("src", "dst")])
+        picks.append(keep(links.select(F.inline(ends)).groupBy("node").agg(F.min_by("near", F.xxhash64("near")).alias("pick")), "picks"))
+        moved = links
+        for end in ("src", "dst"):
+            moved = moved.join(picks[-1].select(F.col("node").alias(end), F.col("pick").alias(f"_{end}")), end).drop(end)
+        moved = moved.where("_src != _dst").select(F.least("_src", "_dst").alias("src"), F.greatest("_src", "_dst").alias("dst"))
+        before, links = links, keep(moved.distinct(), "links")
+        drop(before)
+    labels = picks[-1].select("node", F.col("pick").alias("label"))
+    for pick in reversed(picks[:-1]):
+        labels = (pick.join(labels.withColumnRenamed("node", "pick"), "pick", "left")
+                  .select("node", F.coalesce("label", "pick").alias("label")))
+    labels = keep(labels, "labels")
+    for used in (links, *picks):
+        drop(used)
+    return labels
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """(node, label) for every node of ``links`` (src, dst): the smallest node it can reach."""
+    merged = _merged(links)
+    smallest = merged.groupBy("label").agg(F.min("node").alias("smallest"))
+    return merged.join(smallest, "label").select("node", F.col("smallest").alias("label"))
 
 
 def connected_components(tx: DataFrame) -> DataFrame:
     """Label every address with the smallest address of its component."""
-    nodes = graph_nodes(tx)
-    found = component_labels(weighted_edges(tx, nodes).where(F.col("src") != F.col("dst")))
+    nodes, salt = hashed_nodes(tx)
+    found = _merged(hashed_links(tx, salt))
     labels = keep(nodes.select("address", "node").join(found, "node", "left")
                   .select("address", F.coalesce("label", "node").alias("label")), "components")
+    for used in (nodes, found):
+        drop(used)
     components = labels.groupBy("label").agg(F.min("address").alias("component"), F.count(F.lit(1)).alias("component_size"))
     return labels.join(components, "label").select("address", "component", "component_size")
 

@@ -348,3 +348,22 @@ def test_component_rounds_move_numbers_only(small_graph, monkeypatch):
 
 def test_hop_rounds_move_numbers_only(small_graph, monkeypatch):
     assert _texts_moved_by_rounds(monkeypatch, graph.hops_from, small_graph) == []
+
+
+def _rows_written(monkeypatch, question, frame):
+    """Rows of all tables that rounds hand on."""
+    rows, keep = [], graph.keep
+
+    def watched(frame, label):
+        out = keep(frame, label)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(graph, "keep", watched)
+    question(frame).collect()
+    return sum(rows)
+
+
+def test_component_rounds_get_smaller(spark, monkeypatch):
+    chain = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")
+    assert _rows_written(monkeypatch, graph.component_labels, chain) < 7 * 1000
