@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import is_address
 from ledgerlens.operators.ordering import top_k
+from ledgerlens.session import scratch_path
 from ledgerlens.sources.scratch import drop, keep
 
 #: So many rounds of PageRank are added up at a time.
@@ -45,13 +46,6 @@ def weighted_edges(tx: DataFrame, nodes: DataFrame) -> DataFrame:
     return rows.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
-def undirected_adjacency(tx: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(src, dst) in both directions for every distinct linked pair of nodes, without self-loops."""
-    e = weighted_edges(tx, nodes).where(F.col("src") != F.col("dst"))
-    both = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return e.select(F.inline(both)).distinct()
-
-
 def _hashed(address: str, salt: int) -> Column:
     return F.xxhash64(F.lit(salt), address)
 
@@ -175,36 +169,26 @@ def _added_up(rounds: list[DataFrame]) -> DataFrame:
     return out
 
 
-def busiest_recipient(tx: DataFrame) -> DataFrame:
-    """One row: the non-empty recipient with the most rows (ties: smallest address)."""
-    counts = tx.where(is_address("to_address")).groupBy("to_address").agg(F.count(F.lit(1)).alias("n"))
-    return top_k(counts, 1, "n", "to_address")
-
-
 def hops_from(tx: DataFrame, source: str | None = None) -> DataFrame:
-    """Fewest links from ``source`` (default: the busiest recipient) to every reachable address.
+    """Fewest links from ``source`` (default: the recipient with the most rows, ties by address) to every reachable address.
 
-    Breadth-first search: each round joins the frontier with the
-    adjacency and removes addresses already reached.
+    Breadth-first search: each round follows the links of the nodes found last.  Those lead to new nodes, or back to nodes
+    of the last two rounds, so no others need to be looked at.  Links stay where they are, dealt out by the node they start from.
     """
     spark = tx.sparkSession
-    if source is None:
-        row = busiest_recipient(tx).first()
-        if row is None:
-            return spark.createDataFrame([], "address string, hops int")
-        source = row["to_address"]
-    nodes = graph_nodes(tx)
-    adj = keep(undirected_adjacency(tx, nodes), "links")
-    # One state row per node: its hop count, null until reached.
-    state = keep(nodes.select("node", F.when(F.col("address") == source, F.lit(0)).cast("int").alias("hops")), "hops")
-    for k in count(1):
-        frontier = state.where(F.col("hops") == k - 1).select(F.col("node").alias("src"))
-        touched = (frontier.join(adj, "src").select(F.col("dst").alias("node")).distinct()
-                   .withColumn("_new", F.lit(True)))
-        before, state = state, keep(state.join(touched, "node", "left").select(
-            "node", F.coalesce(F.col("hops"), F.when(F.col("_new"), F.lit(k))).cast("int").alias("hops")), "hops")
-        drop(before)
-        if state.where(F.col("hops") == k).limit(1).count() == 0:
+    nodes, salt = hashed_nodes(tx)
+    first = (nodes.where(F.col("address") == source) if source is not None
+             else top_k(nodes.where("received > 0"), 1, "received", "address"))
+    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = hashed_links(tx, salt).select(F.inline(ends)).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist()
+    folder, found = scratch_path(spark, "hops"), first.select("node")
+    recent = []
+    for k in count():
+        found.write.parquet(f"{folder}/hops={k}")
+        recent = [*recent[-1:], spark.read.schema("node long").parquet(f"{folder}/hops={k}")]
+        if recent[-1].isEmpty():
             break
-    drop(adj)
-    return nodes.join(state.where(F.col("hops").isNotNull()), "node").select("address", "hops")
+        reached = links.join(recent[-1].withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node")).distinct()
+        found = reached.join(reduce(DataFrame.unionByName, recent), "node", "left_anti")
+    links.unpersist()
+    return nodes.join(spark.read.schema("node long, hops int").parquet(folder), "node").select("address", "hops")

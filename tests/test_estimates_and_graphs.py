@@ -367,3 +367,8 @@ def _rows_written(monkeypatch, question, frame):
 def test_component_rounds_get_smaller(spark, monkeypatch):
     chain = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")
     assert _rows_written(monkeypatch, graph.component_labels, chain) < 7 * 1000
+
+
+def test_hop_rounds_hand_on_new_nodes_only(spark, monkeypatch):
+    chain = spark.range(8).selectExpr("'a' || id AS from_address", "'a' || (id + 1) AS to_address")
+    assert _rows_written(monkeypatch, lambda tx: graph.hops_from(tx, "a0"), chain) <= 2 * 9
