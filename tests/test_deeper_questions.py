@@ -15,6 +15,7 @@ from conftest import data_root
 from ledgerlens.operators import deployers, percentiles, publishing, statements
 from ledgerlens.plans import blocks, deliveries, jobs, monthly, recipients, report
 from ledgerlens.sources import tables
+from ledgerlens.sources.schemas import TABLES
 from ledgerlens.streaming import outcomes
 
 MOVED = "hash string, block_number long, transaction_index long, from_address string, to_address string, value decimal(38,0)"
@@ -166,3 +167,11 @@ def test_outcomes_in_either_order_and_after_a_stop(spark, tmp_path, receipts_fir
             os.mkdir(f"{tmp_path}/again")
     found = {r["hash"]: (r["outcome"], r["gas_used"], r["fee"]) for r in outcomes.current_transaction_outcomes(spark, f"{tmp_path}/out").collect()}
     assert found == {"t0": ("succeeded", 3, None), "t1": ("succeeded", 3, 33), "t2": ("failed", 4, 48), "t3": ("unknown", None, None), "t4": ("pending", None, None)}
+
+
+def test_publishing_deals_out_transactions_by_hash_alone(spark, tmp_path):
+    for name in ("ledger_txs", "ledger_blocks", "ledger_receipts", "export_lines"):
+        spark.createDataFrame([], TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    plan = deliveries.clean_transactions(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    # Rows dealt out by both hashes would have to move again for their receipts.
+    assert [line for line in plan.splitlines() if "hashpartitioning(hash" in line and "block_hash" in line.split("), ENSURE")[0]] == []
