@@ -4,6 +4,7 @@ import glob
 import json
 import os
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from compare import duckdb_rows
 from conftest import data_root
-from ledgerlens.operators import deployers, percentiles, publishing, statements
-from ledgerlens.plans import blocks, deliveries, jobs, monthly, recipients, report
+from ledgerlens.operators import deployers, percentiles, publishing, quality, statements
+from ledgerlens.plans import blocks, deliveries, jobs, monthly, receipts, recipients, report
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import TABLES
 from ledgerlens.streaming import outcomes
@@ -175,3 +176,19 @@ def test_publishing_deals_out_transactions_by_hash_alone(spark, tmp_path):
     plan = deliveries.clean_transactions(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     # Rows dealt out by both hashes would have to move again for their receipts.
     assert [line for line in plan.splitlines() if "hashpartitioning(hash" in line and "block_hash" in line.split("), ENSURE")[0]] == []
+
+
+def test_fees_shuffle_transactions_once(spark):
+    plan = receipts.fee_paid_per_month(spark, data_root("odd"))._jdf.queryExecution().executedPlan().toString()
+    # Spark reuses a shuffle where another one has the same rows and columns.
+    scans = [re.sub(r"#\d+L?", "", line[line.index("FileScan"):]) for line in plan.splitlines() if "FileScan parquet [hash#" in line]
+    assert len(scans) == 2 and scans[0] == scans[1]
+
+
+@pytest.mark.parametrize("without_hash", [0, 1, 2])
+def test_one_row_stays_of_each_hash_and_of_those_without(spark, without_hash):
+    rows = [("x", "b1", 1), ("x", "b2", 2), ("y", "b1", 3), ("y", "b1", 3), ("z", "b3", None)] + [(None, f"b{i + 1}", 4) for i in range(without_hash)]
+    parents = spark.createDataFrame([("b2",), ("b2",), (None,)], "parent_hash string")
+    found = quality.dedupe_transactions(spark.createDataFrame(rows, "hash string, block_hash string, block_timestamp long"), parents)
+    expected = {("x", "b2", 2), ("y", "b1", 3), ("z", "b3", None)} | ({(None, f"b{without_hash}", 4)} if without_hash else set())
+    assert found.count() == len(expected) and set(map(tuple, found.collect())) == expected
